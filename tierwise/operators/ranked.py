@@ -124,15 +124,15 @@ def bucket_from_bounds(bounds: Sequence, schema: T.StructType, key: Column) -> C
     return F.aggregate(steps, F.lit(0), step)
 
 
-def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | None = None,
+def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence[str] | None = None,
                  partition_by: Sequence[str] = (), bucket: Column | None = None,
                  bounds: tuple[list, T.StructType] | None | str = "sample",
-                 position: str = "position", running: str | None = "running",
-                 group_rows: str | None = None, group_total: str | None = None,
+                 position: str = "position", running: str | Sequence[str] | None = "running",
+                 group_rows: str | None = None, group_total: str | Sequence[str] | None = None,
                  rows_per_bucket: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (within ``partition_by``)
-    and, when ``value`` is given, the running sum of ``value`` up to and
-    including the row.
+    and, for each column in ``value``, the running sum up to and including the
+    row (named by ``running``; a list when ``value`` is a list).
 
     ``order`` must be a total order (end it in a unique column) and contain no
     NULLs; ``partition_by`` columns must not be NULL.  Bucketing: pass
@@ -140,9 +140,12 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | None = N
     the top bits of a hash the rows are ordered by), or ``bounds`` from
     :func:`sample_bounds`; by default boundaries are sampled from ``df``.
     ``group_rows`` / ``group_total`` name optional columns with the group's row
-    count and value total.
+    count and value totals.
     """
     partition_by = list(partition_by)
+    values = [] if value is None else ([value] if isinstance(value, str) else list(value))
+    runs = [] if running is None else ([running] if isinstance(running, str) else list(running))
+    totals_out = [] if group_total is None else ([group_total] if isinstance(group_total, str) else list(group_total))
     keys = _key_columns(order, partition_by)
     keyed = df.withColumns(keys)
     order_keys = [k for k in keys if k.startswith("_ko")]
@@ -158,38 +161,38 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | None = N
 
     part = [*partition_by, "_bucket"]
     w = Window.partitionBy(*part).orderBy(*[F.col(k) for k in order_keys])
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     windowed = keyed.withColumn("_lpos", F.row_number().over(w))
-    aggs = [F.count(F.lit(1)).alias("_brows")]
-    if value is not None:
-        windowed = windowed.withColumn(
-            "_lrun", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        aggs.append(F.sum(value).alias("_bsum"))
-
+    windowed = windowed.withColumns({f"_lrun{i}": F.sum(v).over(frame) for i, v in enumerate(values)})
+    aggs = [F.count(F.lit(1)).alias("_brows")] + [F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
     totals = keyed.groupBy(*part).agg(*aggs)
+
     before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition_by)
     offset_cols = [F.coalesce(F.sum("_brows").over(before), F.lit(0)).alias("_orows")]
     if group_rows:
         offset_cols.append(F.sum("_brows").over(whole).alias("_grows"))
-    if value is not None:
-        offset_cols.append(F.sum("_bsum").over(before).alias("_osum"))
-        if group_total:
-            offset_cols.append(F.sum("_bsum").over(whole).alias("_gsum"))
+    for i in range(len(values)):
+        offset_cols.append(F.sum(f"_bsum{i}").over(before).alias(f"_osum{i}"))
+        if i < len(totals_out):
+            offset_cols.append(F.sum(f"_bsum{i}").over(whole).alias(f"_gsum{i}"))
     offsets = totals.select(*part, *offset_cols)
 
     out = windowed.join(offsets, on=part, how="inner")
     new_cols = {position: (F.col("_orows") + F.col("_lpos")).cast("long")}
     if group_rows:
         new_cols[group_rows] = F.col("_grows").cast("long")
-    if value is not None:
-        if running:
-            new_cols[running] = F.when(F.col("_osum").isNull(), F.col("_lrun")).otherwise(
-                F.col("_osum") + F.col("_lrun"))
-        if group_total:
-            new_cols[group_total] = F.col("_gsum")
+    for i in range(len(values)):
+        if i < len(runs):
+            new_cols[runs[i]] = F.when(F.col(f"_osum{i}").isNull(), F.col(f"_lrun{i}")).otherwise(
+                F.col(f"_osum{i}") + F.col(f"_lrun{i}"))
+        if i < len(totals_out):
+            new_cols[totals_out[i]] = F.col(f"_gsum{i}")
     out = out.withColumns(new_cols)
-    temp = [*keys, "_bucket", "_lpos", "_lrun", "_brows", "_bsum", "_orows", "_osum", "_grows", "_gsum"]
-    return out.drop(*[c for c in temp if c in out.columns])
+    temp = {*keys, "_bucket", "_lpos", "_brows", "_orows", "_grows"}
+    for i in range(len(values)):
+        temp |= {f"_lrun{i}", f"_bsum{i}", f"_osum{i}", f"_gsum{i}"}
+    return out.drop(*[c for c in out.columns if c in temp])
 
 
 def hash_bucket(hash_col: Column, bits: int = 12) -> Column:

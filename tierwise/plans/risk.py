@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import Period, add_months, months_between, tiering_periods
@@ -215,12 +215,7 @@ def tier_profile(tiers: DataFrame) -> DataFrame:
     """Size, share of members and mean anchor-month spend of each tier."""
     per_tier = tiers.groupBy("target").agg(F.avg(F.col("d0_gasto").cast("double")).alias("mean_d0_gasto"),
                                            F.count(F.lit(1)).alias("qtd"))
-    return per_tier.withColumn("qtd_benef", F.col("qtd") / F.sum("qtd").over(_whole()))
-
-
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy()
+    return per_tier.withColumn("qtd_benef", F.col("qtd") / F.sum("qtd").over(Window.partitionBy()))
 
 
 def cohorts(tiers: DataFrame) -> DataFrame:
