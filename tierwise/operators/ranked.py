@@ -147,25 +147,26 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     runs = [] if running is None else ([running] if isinstance(running, str) else list(running))
     totals_out = [] if group_total is None else ([group_total] if isinstance(group_total, str) else list(group_total))
     keys = _key_columns(order, partition_by)
-    keyed = df.withColumns(keys)
     order_keys = [k for k in keys if k.startswith("_ko")]
     if bucket is None:
         if isinstance(bounds, str):
             bounds = sample_bounds(df, order, partition_by, rows_per_bucket=rows_per_bucket)
         if bounds is None:
-            bucket = F.lit(0)
-        else:
-            key = F.struct(*[F.col(k) for k in keys])
-            bucket = bucket_from_bounds(bounds[0], bounds[1], key)
-    keyed = keyed.withColumn("_bucket", bucket.cast("int"))
+            return _single_bucket(df, keys, order_keys, values, partition_by, position, runs, group_rows,
+                                  totals_out)
+        key = F.struct(*[F.col(k) for k in keys])
+        bucket = bucket_from_bounds(bounds[0], bounds[1], key)
+    keyed = df.withColumns(keys).withColumn("_bucket", bucket.cast("int"))
 
     part = [*partition_by, "_bucket"]
     w = Window.partitionBy(*part).orderBy(*[F.col(k) for k in order_keys])
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     windowed = keyed.withColumn("_lpos", F.row_number().over(w))
     windowed = windowed.withColumns({f"_lrun{i}": F.sum(v).over(frame) for i, v in enumerate(values)})
-    aggs = [F.count(F.lit(1)).alias("_brows")] + [F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
-    totals = keyed.groupBy(*part).agg(*aggs)
+    # Bucket totals from the windowed rows: grouped on the window's own
+    # partitioning, so Spark adds no exchange for them.
+    aggs = [F.max("_lpos").alias("_brows")] + [F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
+    totals = windowed.groupBy(*part).agg(*aggs)
 
     before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition_by)
@@ -195,6 +196,24 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     return out.drop(*[c for c in out.columns if c in temp])
 
 
+def _single_bucket(df, keys, order_keys, values, partition_by, position, runs, group_rows, totals_out):
+    """All rows of a group fit one task (the row count is below the bucket
+    size): plain windows over the group, no offsets needed."""
+    keyed = df.withColumns({k: keys[k] for k in order_keys})
+    w = Window.partitionBy(*partition_by).orderBy(*[F.col(k) for k in order_keys])
+    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*partition_by)
+    new_cols = {position: F.row_number().over(w).cast("long")}
+    if group_rows:
+        new_cols[group_rows] = F.count(F.lit(1)).over(whole)
+    for i, v in enumerate(values):
+        if i < len(runs):
+            new_cols[runs[i]] = F.sum(v).over(frame)
+        if i < len(totals_out):
+            new_cols[totals_out[i]] = F.sum(v).over(whole)
+    return keyed.withColumns(new_cols).drop(*order_keys)
+
+
 def hash_bucket(hash_col: Column, bits: int = 12) -> Column:
     """Bucket for rows ordered by a signed 64-bit hash: its top ``bits`` bits.
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.operators.ranked import asc, running_rank
+from tierwise.session import stage
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name: str = "column", value: str = "value") -> DataFrame:
@@ -34,25 +35,25 @@ def quantiles(long: DataFrame, probs: Sequence[float], group: str = "column", va
     ``names``, default ``q<p>``); quantiles are NULL for a group without values.
     """
     names = list(names or [f"q{p}" for p in probs])
-    counts = (long.filter(F.col(value).isNotNull())
-              .groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")))
+    counts = stage(long.filter(F.col(value).isNotNull())
+                   .groupBy(group, value).agg(F.count(F.lit(1)).alias("_c")), "value-counts")
     ranked = running_rank(counts, [asc(value)], value="_c", partition_by=[group],
                           running="_cum", group_total="_n")
     first = F.col("_cum") - F.col("_c") + 1  # first position held by this value
     picks = []
-    for p, name in zip(probs, names):
+    for i, p in enumerate(probs):
         h = F.lit(1.0) + F.lit(float(p)) * (F.col("_n") - 1).cast("double")
         lo = F.floor(h)
         hi = F.ceil(h)
         picks += [
-            F.max(F.when((first <= lo) & (lo <= F.col("_cum")), F.col(value))).alias(f"_lo_{name}"),
-            F.max(F.when((first <= hi) & (hi <= F.col("_cum")), F.col(value))).alias(f"_hi_{name}"),
-            F.max(h - lo).alias(f"_f_{name}"),
+            F.max(F.when((first <= lo) & (lo <= F.col("_cum")), F.col(value))).alias(f"_lo{i}"),
+            F.max(F.when((first <= hi) & (hi <= F.col("_cum")), F.col(value))).alias(f"_hi{i}"),
+            F.max(h - lo).alias(f"_f{i}"),
         ]
     picked = ranked.groupBy(group).agg(F.max("_n").alias("n"), *picks)
     outs = [
-        (F.col(f"_lo_{name}") + F.col(f"_f_{name}") * (F.col(f"_hi_{name}") - F.col(f"_lo_{name}"))).alias(name)
-        for name in names
+        (F.col(f"_lo{i}") + F.col(f"_f{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}"))).alias(name)
+        for i, name in enumerate(names)
     ]
     return picked.select(group, F.col("n").cast("long"), *outs)
 
