@@ -19,9 +19,10 @@ Steps, all on Spark:
 
 A fitted model is one Spark ML ``PipelineModel`` (preparation as a SQL stage
 with the fitted statistics as literals, the feature assembler and the three
-tree models), so it is saved and loaded with Spark ML's own writer.  Missing
-feature values reach the trees as NaN, which Spark's trees place above every
-split threshold.
+tree models), so it is saved and loaded with Spark ML's own writer.  Spark's
+trees take no missing values: a missing numeric value is set to the training
+mean and flagged in a 0/1 indicator column, so the trees can still route
+missing values apart.
 """
 
 from __future__ import annotations
