@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -188,11 +188,15 @@ def score_is_valid(classes: Sequence[str] = CLASSES) -> Column:
 
 def latest_unique(rows: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:
     """Per key the rows at the latest ``version``: (keys with exactly one such
-    distinct row, rows of keys where several differing rows tie)."""
-    by_key = Window.partitionBy(key)
-    top = (rows.distinct().withColumn("_top", F.max(version).over(by_key))
-           .filter(F.col(version) == F.col("_top")).drop("_top"))
-    counted = top.withColumn("_n", F.count(F.lit(1)).over(by_key))
+    distinct row, rows of keys where several differing rows tie).
+
+    Built from aggregations that combine map-side and joins on (key, version),
+    so a key with very many rows never lands whole in one task."""
+    distinct = rows.distinct()
+    latest = distinct.groupBy(key).agg(F.max(version).alias(version))
+    top = distinct.join(latest, [key, version], "left_semi")
+    ties = top.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counted = top.join(ties, key)
     return counted.filter("_n = 1").drop("_n"), counted.filter("_n > 1").drop("_n")
 
 
