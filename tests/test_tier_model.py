@@ -105,3 +105,37 @@ def test_medium_summary_brute_force(spark, data_dir, fitted):
         q = np.quantile(v, [0.25, 0.5, 0.75])
         assert np.allclose([r["min"], r.q1, r.median, r.mean, r.q3, r["max"]],
                            [v.min(), q[0], q[1], v.mean(), q[2], v.max()], atol=1e-12)
+
+
+def pair_auc(pos, neg):
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def hand_till_brute(frame):
+    classes = [c.replace("pred_", "") for c in tm.PROB_COLUMNS]
+    pairs = []
+    for a in range(len(classes)):
+        for b in range(a + 1, len(classes)):
+            ca, cb = classes[a], classes[b]
+            ra, rb = frame[frame.target == ca], frame[frame.target == cb]
+            if len(ra) == 0 or len(rb) == 0:
+                continue
+            a_b = pair_auc(ra[f"pred_{ca}"].tolist(), rb[f"pred_{ca}"].tolist())
+            b_a = pair_auc(rb[f"pred_{cb}"].tolist(), ra[f"pred_{cb}"].tolist())
+            pairs.append((a_b + b_a) / 2)
+    return sum(pairs) / len(pairs)
+
+
+def test_cv_metrics_brute_force(spark, data_dir, fitted):
+    got = {r.metric: r for r in tm.tier_model_cv_metrics_job(spark, data_dir).collect()}
+    oof = fitted.oof.toPandas()
+    per_fold = {
+        "accuracy": [float((g.pred_class == g.target).mean()) for _, g in oof.groupby("fold")],
+        "roc_auc": [hand_till_brute(g) for _, g in oof.groupby("fold")],
+    }
+    for metric, values in per_fold.items():
+        v = np.array(values)
+        assert got[metric].n == len(v) == 10
+        assert np.isclose(got[metric].mean, v.mean(), atol=1e-12)
+        assert np.isclose(got[metric].std_err, v.std(ddof=1) / np.sqrt(len(v)), atol=1e-12)

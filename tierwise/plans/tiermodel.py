@@ -36,7 +36,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.operators.evaluate import confusion
+from tierwise.operators.evaluate import confusion, hand_till_auc
 from tierwise.operators.models import class_probabilities, fit_one_vs_rest
 from tierwise.operators.prep import Standardizer, learn_levels
 from tierwise.operators.resample import downsample, stratified_folds, stratified_split
@@ -257,6 +257,24 @@ def tier_model_cv_confusion_job(spark: SparkSession, data_dir: str) -> DataFrame
     return confusion(run_for(spark, data_dir).oof, LABEL, "pred_class", CLASSES)
 
 
+def cv_metrics(oof: DataFrame) -> DataFrame:
+    """Per fold accuracy and Hand-Till ROC AUC of the out-of-fold predictions,
+    then per metric the mean over folds, the fold count and the standard error."""
+    per_fold_acc = (oof.groupBy("fold").agg(F.avg((F.col("pred_class") == F.col(LABEL)).cast("double"))
+                                            .alias("estimate"))
+                    .withColumn("metric", F.lit("accuracy")))
+    per_fold_auc = (hand_till_auc(oof, LABEL, {c: f"pred_{c}" for c in CLASSES}, partition_by=["fold"])
+                    .select("fold", F.col("auc").alias("estimate")).withColumn("metric", F.lit("roc_auc")))
+    per_fold = per_fold_acc.unionByName(per_fold_auc)
+    return per_fold.groupBy("metric").agg(
+        F.avg("estimate").alias("mean"), F.count("estimate").cast("int").alias("n"),
+        (F.stddev_samp("estimate") / F.sqrt(F.count("estimate"))).alias("std_err"))
+
+
+def tier_model_cv_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cv_metrics(run_for(spark, data_dir).oof)
+
+
 def tier_score_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_for(spark, data_dir).scores
 
