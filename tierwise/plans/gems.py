@@ -45,7 +45,7 @@ RAW_FEATURES = PREDICTORS + ["price_x"]
 # Category levels in binary string order; the first is the dummy-coding base.
 COLOR_LEVELS = ["D", "E", "F", "G", "H", "I", "J"]
 CLARITY_LEVELS = ["I1", "IF", "SI1", "SI2", "VS1", "VS2", "VVS1", "VVS2"]
-# Fixed cut points of the reference WOE table, per predictor.
+# Cut points of the fixed-cut WOE table, per predictor.
 FIXED_CUTS = {"depth": [61.0, 62.0, 63.0], "price": [1000.0, 2500.0, 5000.0],
               "table_pct": [55.0, 57.0, 59.0], "x": [5.0, 6.0, 7.0]}
 
