@@ -27,15 +27,18 @@ class Standardizer:
     columns: list[str]
     means: dict[str, float | None] = field(default_factory=dict)
     sds: dict[str, float | None] = field(default_factory=dict)
+    with_gaps: set[str] = field(default_factory=set)
 
     def fit(self, train: DataFrame) -> "Standardizer":
-        aggs = []
+        """Means, sample sds and the columns with missing values, in one aggregate."""
+        aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in self.columns:
             v = F.col(c).cast("double")
-            aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_samp(v).alias(f"s_{c}")]
+            aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_samp(v).alias(f"s_{c}"), F.count(v).alias(f"n_{c}")]
         row = train.agg(*aggs).first()
         self.means = {c: row[f"m_{c}"] for c in self.columns}
         self.sds = {c: row[f"s_{c}"] for c in self.columns}
+        self.with_gaps = {c for c in self.columns if row[f"n_{c}"] < row["_rows"]}
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:

@@ -162,9 +162,7 @@ def fit_tier_model(train: DataFrame, seed: int = BALANCE_SEED) -> TierModel:
     """Fit preparation on ``train`` (all its rows), down-sample, fit the trees."""
     std = Standardizer(NUMERIC).fit(train)
     levels = {c: learn_levels(train, c) for c in CATEGORIES}
-    present = train.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in NUMERIC]).first()
-    with_gaps = {c for c in NUMERIC if present[c] < present["_rows"]}
-    prep, names = prep_stage(std, levels, with_gaps)
+    prep, names = prep_stage(std, levels, std.with_gaps)
     assembler = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="keep")
     rows = assembler.transform(prep.transform(downsampled(train, seed)))
     trees = fit_one_vs_rest(rows, "_features", LABEL, CLASSES, seed=TREE_SEED)
