@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontaminate, mixing, pagetext, sharding, tokenfile
+from tierwise.llm import decontaminate, mixing, neardup, pagetext, sharding, tokenfile
 from tierwise.session import stage, table_root
 from tierwise.sources.tables import load
 
@@ -66,3 +66,9 @@ def main_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page and its length in characters."""
     pages = load(spark, data_dir, "pages").select("page_id", "url", "html")
     return pagetext.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicate texts that every document belongs to, named by its smallest doc_id."""
+    docs = load(spark, data_dir, "documents")
+    return neardup.mark_near_duplicates(docs.select("doc_id", "text")).select("doc_id", "class_id", "class_size")
