@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontaminate, mixing, neardup, pagetext, sharding, tokenfile
+from tierwise.llm import decontaminate, linededup, mixing, neardup, pagetext, sharding, tokenfile
 from tierwise.session import stage, table_root
 from tierwise.sources.tables import load
 
@@ -72,3 +72,14 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicate texts that every document belongs to, named by its smallest doc_id."""
     docs = load(spark, data_dir, "documents")
     return neardup.mark_near_duplicates(docs.select("doc_id", "text")).select("doc_id", "class_id", "class_size")
+
+
+def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document and which of them repeat an earlier line of the corpus, word for word or nearly."""
+    docs = load(spark, data_dir, "documents")
+    found = linededup.repeated_lines(docs)
+    small = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("document"),
+                        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    positions = F.coalesce("positions", F.array().cast("array<int>"))
+    return small.join(found, "document", "left").select(
+        "doc_id", "n_lines", F.size(positions).cast("long").alias("n_removed"), positions.alias("removed_lines"))
