@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontaminate, linededup, mixing, neardup, pagetext, sharding, tokenfile
+from tierwise.llm import decontaminate, linededup, mixing, neardup, pagetext, repeats, sharding, tokenfile
 from tierwise.session import stage, table_root
 from tierwise.sources.tables import load
 
@@ -83,3 +83,8 @@ def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = F.coalesce("positions", F.array().cast("array<int>"))
     return small.join(found, "document", "left").select(
         "doc_id", "n_lines", F.size(positions).cast("long").alias("n_removed"), positions.alias("removed_lines"))
+
+
+def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every text stands in passages of 200 bytes or more that occur elsewhere, and what is left."""
+    return repeats.digest_kept(repeats.find_repeats(load(spark, data_dir, "documents").select("doc_id", "text")))
