@@ -134,8 +134,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, text: str = "text"
         "n_words": F.lit(0).cast("long"), "hit_spans": F.array().cast("array<array<int>>"),
         "hit_items": F.array().cast("array<string>")})
     blocks = _blocks(benchmark, item, item_text, block_bytes)
-    for block in [next(blocks, [])]:
-        out = _pass(spark, out, text, block, window)
+    out = _pass(spark, out, text, next(blocks, []), window)
     for block in blocks:
         out = _pass(spark, out, text, block, window)
     return out

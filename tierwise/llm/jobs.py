@@ -13,7 +13,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwise.llm import decontaminate, linededup, mixing, neardup, pagetext, repeats, sharding, tokenfile
+from tierwise.llm import (
+    decontaminate,
+    linededup,
+    mixing,
+    neardup,
+    nearest,
+    pagetext,
+    quality,
+    repeats,
+    sharding,
+    tokenfile,
+)
 from tierwise.session import stage, table_root
 from tierwise.sources.tables import load
 
@@ -88,3 +99,16 @@ def repeated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every text stands in passages of 200 bytes or more that occur elsewhere, and what is left."""
     return repeats.digest_kept(repeats.find_repeats(load(spark, data_dir, "documents").select("doc_id", "text")))
+
+
+def nearest_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return nearest.nearest_vectors(load(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def quality_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labels that are not held out."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality.fit_quality(docs, load(spark, data_dir, "labels")))
+    return scored.select("doc_id", quality.held_out().alias("held_out"), "score",
+                         (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))

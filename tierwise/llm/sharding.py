@@ -11,10 +11,10 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.ranked import asc, running_rank
+from tierwise.operators.ranked import asc, bucket_from_bounds, running_rank
 from tierwise.session import stage
 
 BITS = 4
@@ -64,36 +64,49 @@ def level_cuts(table: DataFrame, column: str, levels: int) -> list:
     return [r._first for r in rows]
 
 
+def _curve_keys(documents: DataFrame, dimensions: Sequence[str], ties: Sequence[Column]) -> dict[str, Column]:
+    levels = []
+    for column in dimensions:
+        cuts = level_cuts(documents, column, 1 << BITS)
+        above = sum(((F.col(column) >= F.lit(c)).cast("int") for c in cuts[1:]), F.lit(0))
+        levels.append(F.coalesce(above, F.lit(0)))
+    return {"_curve": curve_place(levels), **{f"_tie{i}": tie for i, tie in enumerate(ties)}}
+
+
 def shard_by_curve(documents: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[Column]) -> DataFrame:
     """``documents`` with ``shard`` (from 0) and ``slot`` (its place in the shard, gapless from 0).
 
     Shard sizes differ by one row at most.  Within a cell rows are sorted by ``ties``, whole numbers that
     should tell rows apart and keep equal texts together; rows equal in them may swap
     places.  Nulls in a dimension stand before all values.  The two columns replace
-    documents' columns of these names; an empty table stays empty.
+    documents' columns of these names; an empty table stays empty.  Meant for tables of
+    small rows; see :func:`shard_documents` for whole texts.
     """
     documents = documents.drop("shard", "slot")
-    levels = []
-    for column in dimensions:
-        cuts = level_cuts(documents, column, 1 << BITS)
-        above = sum(((F.col(column) >= F.lit(c)).cast("int") for c in cuts[1:]), F.lit(0))
-        levels.append(F.coalesce(above, F.lit(0)))
-    names = [f"_tie{i}" for i in range(len(ties))]
-    keyed = documents.withColumns({"_curve": curve_place(levels), **dict(zip(names, ties))})
-    ranked = running_rank(keyed, [asc("_curve"), *map(asc, names)], position="_at", running=None, group_rows="_rows")
+    keys = _curve_keys(documents, dimensions, ties)
+    ranked = running_rank(documents.withColumns(keys), [asc(k) for k in keys], position="_at", running=None,
+                          group_rows="_rows")
     place = F.col("_at") - 1
-    shard = F.floor(place * shards / F.col("_rows"))
-    return (ranked.withColumn("shard", shard.cast("int"))
+    return (ranked.withColumn("shard", F.floor(place * shards / F.col("_rows")).cast("int"))
             .withColumn("slot", (place - F.ceil(F.col("shard") * F.col("_rows") / shards)).cast("long"))
             .select(*documents.columns, "shard", "slot"))
 
 
-def text_ties() -> list[Column]:
-    """Whole numbers that keep equal texts together and tell documents apart."""
-    return [F.xxhash64("text"), F.xxhash64("doc_id", "source", "lang")]
-
-
 def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
-    """Documents cut by source, language and length, with ``shard`` and ``slot``."""
+    """Documents cut by source, language and length, with ``shard`` and ``slot``.
+
+    The shards' first keys are found on a table of keys alone; texts move once, to their shard.  Repeated rows stay
+    in one shard, so sizes differ by their number at most.
+    """
+    kept = [c for c in documents.columns if c not in ("shard", "slot")]
     sized = documents.withColumn("_bytes", F.octet_length("text"))
-    return shard_by_curve(sized, ["source", "lang", "_bytes"], shards, text_ties()).drop("_bytes")
+    same = [F.xxhash64("text"), F.xxhash64("doc_id", "source", "lang")]
+    small = stage(sized.select("source", "lang", "_bytes", same[0].alias("_text"), same[1].alias("_id")), "shard-keys")
+    keys = _curve_keys(small, ["source", "lang", "_bytes"], [F.col("_text"), F.col("_id")])
+    firsts = shard_by_curve(small.withColumns(keys), ["source", "lang", "_bytes"], shards, [F.col("_text"), F.col("_id")])
+    cuts = firsts.filter("slot = 0 and shard > 0").orderBy("shard").select(F.struct(*keys).alias("key"))
+    keyed = sized.withColumns({"_text": same[0], "_id": same[1]}).withColumns(keys)
+    shard = bucket_from_bounds([r.key for r in cuts.collect()], cuts.schema["key"].dataType, F.struct(*keys))
+    place = F.row_number().over(Window.partitionBy("shard").orderBy(*keys)) - 1
+    return (keyed.withColumn("shard", shard.cast("int")).withColumn("slot", place.cast("long"))
+            .select(*kept, "shard", "slot"))
