@@ -12,10 +12,15 @@ table.  This module computes the same numbers in parallel:
    in the same bucket again.
 2. A window partitioned by (group, bucket) and ordered by the key gives the
    in-bucket position and running sum.  This is the only shuffle of the rows.
-3. Per (group, bucket) row counts and sums (a partial aggregate, one row per
-   bucket) are prefix-summed over buckets and joined back on (group, bucket).
-   The join keys equal the window's partitioning, so only the small offsets
-   side is exchanged.
+3. Per (group, bucket) row counts and sums (one small aggregate over the
+   input, one row per bucket) are prefix-summed over buckets and joined back on
+   (group, bucket).  The join keys equal the window's partitioning, so only the
+   small offsets side is exchanged.
+
+Every table takes this path; a small one simply has one bucket.  The number of
+buckets follows the row count, so the work of one task stays the same however
+large the table is.  The input is read once for the counts, once for the
+totals and once for the window, so stage it first when it is costly to compute.
 
 The sort key always ends in columns that make it unique (member code, id), so
 large tie groups (for example many members with zero spend) still spread over
@@ -33,9 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROWS_PER_BUCKET_CONF = "tierwise.rank.rowsPerBucket"
-MAX_BUCKETS_CONF = "tierwise.rank.maxBuckets"
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 4096
 SAMPLES_PER_BUCKET = 32
 
 
@@ -74,38 +77,36 @@ def _conf_int(df: DataFrame, key: str, default: int) -> int:
 
 def sample_bounds(df: DataFrame, order: Sequence[Order], partition_by: Sequence[str] = (), *,
                   rows: int | None = None, rows_per_bucket: int | None = None,
-                  seed: int = 17) -> tuple[list, T.StructType] | None:
+                  seed: int = 17) -> tuple[list, T.StructType]:
     """Bucket boundaries for ``df`` sorted by (partition_by, order).
 
-    Returns ``None`` when one bucket is enough.  The number of buckets grows
-    with the row count (``rows_per_bucket`` rows each, at most
-    ``tierwise.rank.maxBuckets``), so the sample brought to the driver is
-    bounded by ``32 * maxBuckets`` keys whatever the table size.
+    There is one bucket for every ``rows_per_bucket`` rows, so the list of
+    boundaries is empty for a small table.  The driver sees 32 sampled keys
+    per bucket.
     """
     rpb = rows_per_bucket or _conf_int(df, ROWS_PER_BUCKET_CONF, DEFAULT_ROWS_PER_BUCKET)
-    max_buckets = _conf_int(df, MAX_BUCKETS_CONF, DEFAULT_MAX_BUCKETS)
-    n = df.count() if rows is None else rows
-    buckets = min(max_buckets, max(1, math.ceil(n / max(rpb, 1))))
-    if buckets <= 1:
-        return None
     keys = _key_columns(order, partition_by)
-    key = F.struct(*[c.alias(name) for name, c in keys.items()]).alias("k")
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / max(n, 1))
-    sampled = df.select(key).sample(False, fraction, seed).orderBy("k")
-    schema = sampled.schema["k"].dataType
-    values = [r.k for r in sampled.collect()]
-    if len(values) < 2:
-        return None
+    keyed = df.select(F.struct(*[c.alias(name) for name, c in keys.items()]).alias("k"))
+    schema = keyed.schema["k"].dataType
+    n = df.count() if rows is None else rows
+    buckets = max(1, math.ceil(n / max(rpb, 1)))
+    if buckets == 1:
+        return [], schema
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
+    values = [r.k for r in keyed.sample(False, fraction, seed).orderBy("k").collect()]
     bounds: list = []
     for i in range(1, buckets):
-        b = values[(i * len(values)) // buckets]
-        if not bounds or tuple(b) != tuple(bounds[-1]):
-            bounds.append(b)
+        if values:
+            b = values[(i * len(values)) // buckets]
+            if not bounds or tuple(b) != tuple(bounds[-1]):
+                bounds.append(b)
     return bounds, schema
 
 
 def bucket_from_bounds(bounds: Sequence, schema: T.StructType, key: Column) -> Column:
     """Number of boundaries <= ``key``, found by binary search over a literal array."""
+    if not bounds:
+        return F.lit(0)
     literals = [
         F.struct(*[F.lit(b[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])
         for b in bounds
@@ -126,10 +127,10 @@ def bucket_from_bounds(bounds: Sequence, schema: T.StructType, key: Column) -> C
 
 def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence[str] | None = None,
                  partition_by: Sequence[str] = (), bucket: Column | None = None,
-                 bounds: tuple[list, T.StructType] | None | str = "sample",
+                 bounds: tuple[list, T.StructType] | None = None,
                  position: str = "position", running: str | Sequence[str] | None = "running",
                  group_rows: str | None = None, group_total: str | Sequence[str] | None = None,
-                 rows_per_bucket: int | None = None) -> DataFrame:
+                 rows_per_bucket: int | None = None, totals_from: DataFrame | None = None) -> DataFrame:
     """Add the 1-based position of each row in ``order`` (within ``partition_by``)
     and, for each column in ``value``, the running sum up to and including the
     row (named by ``running``; a list when ``value`` is a list).
@@ -140,7 +141,8 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     the top bits of a hash the rows are ordered by), or ``bounds`` from
     :func:`sample_bounds`; by default boundaries are sampled from ``df``.
     ``group_rows`` / ``group_total`` name optional columns with the group's row
-    count and value totals.
+    count and value totals.  ``totals_from`` may be a cheaper table with the same
+    rows (the staged input of a chain of rankings) to sum the buckets from.
     """
     partition_by = list(partition_by)
     values = [] if value is None else ([value] if isinstance(value, str) else list(value))
@@ -149,11 +151,8 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     keys = _key_columns(order, partition_by)
     order_keys = [k for k in keys if k.startswith("_ko")]
     if bucket is None:
-        if isinstance(bounds, str):
-            bounds = sample_bounds(df, order, partition_by, rows_per_bucket=rows_per_bucket)
         if bounds is None:
-            return _single_bucket(df, keys, order_keys, values, partition_by, position, runs, group_rows,
-                                  totals_out)
+            bounds = sample_bounds(df, order, partition_by, rows_per_bucket=rows_per_bucket)
         key = F.struct(*[F.col(k) for k in keys])
         bucket = bucket_from_bounds(bounds[0], bounds[1], key)
     keyed = df.withColumns(keys).withColumn("_bucket", bucket.cast("int"))
@@ -163,10 +162,10 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     windowed = keyed.withColumn("_lpos", F.row_number().over(w))
     windowed = windowed.withColumns({f"_lrun{i}": F.sum(v).over(frame) for i, v in enumerate(values)})
-    # Bucket totals from the windowed rows: grouped on the window's own
-    # partitioning, so Spark adds no exchange for them.
-    aggs = [F.max("_lpos").alias("_brows")] + [F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
-    totals = windowed.groupBy(*part).agg(*aggs)
+    # Summed per task before the shuffle, so the totals never move the rows.
+    aggs = [F.count(F.lit(1)).alias("_brows")] + [F.sum(v).alias(f"_bsum{i}") for i, v in enumerate(values)]
+    source = keyed if totals_from is None else totals_from.withColumns(keys).withColumn("_bucket", bucket.cast("int"))
+    totals = source.groupBy(*part).agg(*aggs)
 
     before = Window.partitionBy(*partition_by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*partition_by)
@@ -196,24 +195,6 @@ def running_rank(df: DataFrame, order: Sequence[Order], *, value: str | Sequence
     return out.drop(*[c for c in out.columns if c in temp])
 
 
-def _single_bucket(df, keys, order_keys, values, partition_by, position, runs, group_rows, totals_out):
-    """All rows of a group fit one task (the row count is below the bucket
-    size): plain windows over the group, no offsets needed."""
-    keyed = df.withColumns({k: keys[k] for k in order_keys})
-    w = Window.partitionBy(*partition_by).orderBy(*[F.col(k) for k in order_keys])
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*partition_by)
-    new_cols = {position: F.row_number().over(w).cast("long")}
-    if group_rows:
-        new_cols[group_rows] = F.count(F.lit(1)).over(whole)
-    for i, v in enumerate(values):
-        if i < len(runs):
-            new_cols[runs[i]] = F.sum(v).over(frame)
-        if i < len(totals_out):
-            new_cols[totals_out[i]] = F.sum(v).over(whole)
-    return keyed.withColumns(new_cols).drop(*order_keys)
-
-
 def hash_bucket(hash_col: Column, bits: int = 12) -> Column:
     """Bucket for rows ordered by a signed 64-bit hash: its top ``bits`` bits.
 

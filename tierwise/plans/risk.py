@@ -72,23 +72,18 @@ def anchored_spend(current: DataFrame, anchors: Sequence[dt.date]) -> DataFrame:
 
     One row per (anchor, member_code) with an item in any of the anchor's
     periods; a period's spend is NULL when the member has no priced item in it.
-    Each item is spread to the (at most six) anchors whose d6 window holds
-    it, inside the map-side pipeline, so the whole job is one aggregation.
+    Items are first summed per member and month; each month is then spread to
+    the (at most six) anchors whose d6 window holds it.
     """
     anchors = sorted(anchors)
-    first, last = anchors[0], anchors[-1]
-    items = current.filter(F.col("member_code").isNotNull()
-                           & (F.col("service_date") >= F.lit(add_months(first, -5)))
-                           & (F.col("service_date") < F.lit(add_months(last, 1))))
-    spread = (items.select("member_code", "paid", F.trunc("service_date", "month").alias("month"))
-              .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(5))))
+    months = member_month_spend(current, add_months(anchors[0], -5), add_months(anchors[-1], 1))
+    spread = (months.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(5))))
               .withColumn("anchor", F.add_months("month", F.col("lag")))
-              .filter(F.col("anchor").isin([F.lit(a) for a in anchors]) if len(anchors) < 64 else
-                      (F.col("anchor") >= F.lit(first)) & (F.col("anchor") <= F.lit(last))))
+              .filter(F.col("anchor").isin(list(anchors))))
     return (spread.groupBy("anchor", "member_code").agg(
-        F.sum(F.when(F.col("lag") == 0, F.col("paid"))).cast(SPEND).alias("d0"),
-        F.sum(F.when(F.col("lag") == 1, F.col("paid"))).cast(SPEND).alias("d1"),
-        F.sum("paid").cast(SPEND).alias("d6"),
+        F.sum(F.when(F.col("lag") == 0, F.col("spend"))).cast(SPEND).alias("d0"),
+        F.sum(F.when(F.col("lag") == 1, F.col("spend"))).cast(SPEND).alias("d1"),
+        F.sum("spend").cast(SPEND).alias("d6"),
     ))
 
 
@@ -171,7 +166,7 @@ def rerank(spend: DataFrame, group: Sequence[str] = (), rows_per_bucket: int | N
     for p, order in RERANK_ORDER.items():
         bounds = sample_bounds(base, order, group, rows=rows, rows_per_bucket=rows_per_bucket)
         out = running_rank(out, order, value=f"{p}_gasto", partition_by=group, bounds=bounds,
-                           position=f"{p}_pos", running="_run", group_total="_total")
+                           position=f"{p}_pos", running="_run", group_total="_total", totals_from=base)
         total = F.col("_total").cast("double")
         numerator = F.col("_run").cast("decimal(38,5)") + F.col(f"{p}_pos") * F.lit(EPSILON)
         out = out.withColumns({
