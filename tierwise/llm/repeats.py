@@ -33,7 +33,7 @@ from tierwise.session import stage
 LENGTH = 200
 ANCHOR = 64
 LEAD = 16
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 1_000_000
 
 
 def anchors_of(texts: Texts) -> tuple[np.ndarray, ...]:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 1_000_000
 
 _powers = np.ones(1, np.uint64)
 
