@@ -10,8 +10,8 @@ joined by a chain of links form a class.
    12 bands share a bucket: at a similarity of 0.8 that finds 998 pairs of 1,000.
 2. Each text is compared exactly with one member of each of its buckets.  That joins nearly all
    of a large group with one comparison for each text and bucket.
-3. Only where a bucket still holds several classes are the pairs across them compared, first by the samples,
-   then exactly.  So no pair of a bucket stays undecided, and no group is paired with itself.
+3. Only where a bucket still holds several classes are the pairs across them compared, first by a sketch of
+   512 bits, then exactly.  So no pair of a bucket stays undecided, and no group is paired with itself.
 
 Equal texts are one node throughout.
 """
@@ -31,6 +31,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 4
 SAMPLES = BANDS * ROWS
+SKETCH_WORDS = 8
 FREQUENCY_SLOTS = 1 << 18
 POOL = 1 << 16
 
@@ -88,16 +89,17 @@ class Sampler:
         self.beta = random.random(POOL, np.float32)
         self.log_c = np.log(random.gamma(2, 1, POOL)).astype(np.float32)
 
-    def samples(self, text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int) -> np.ndarray:
-        """``texts`` rows of samples; rows of texts without shingles are 0."""
-        out = np.zeros((texts, SAMPLES), np.uint32)
+    def samples(self, text: np.ndarray, shingle: np.ndarray, weight: np.ndarray, texts: int,
+                count: int = SAMPLES) -> np.ndarray:
+        """``texts`` rows of ``count`` samples; rows of texts without shingles are 0."""
+        out = np.zeros((texts, count), np.uint32)
         if not len(text):
             return out
         first = np.flatnonzero(np.r_[True, text[1:] != text[:-1]])
         log_weight = np.log(weight)
         spread = mix(shingle.astype(np.uint64) + np.uint64(1))
-        for k in range(SAMPLES):
-            drawn = spread * powers(SAMPLES + 2)[k + 2]
+        for k in range(count):
+            drawn = spread * powers(count + 2)[k + 2]
             at = (drawn >> np.uint64(48)).astype(np.int64)
             r, beta = self.r[at], self.beta[at]
             t = np.floor(log_weight * self.inverse[at] + beta)
@@ -149,10 +151,27 @@ def similarity(a: np.ndarray, wa: np.ndarray, b: np.ndarray, wb: np.ndarray) ->
     return both / (float(wa.sum(dtype=np.float64)) + float(wb.sum(dtype=np.float64)) - both)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
+def _sketches(sets: DataFrame) -> DataFrame:
+    """One bit of each of 512 samples, in eight whole numbers."""
+    def run(batches):
+        sampler = Sampler()
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                part = batch.slice(at, 200)
+                shingle, weight = (part.column(i).flatten().to_numpy() for i in (1, 2))
+                text = np.repeat(np.arange(len(part)), part.column(1).value_lengths().to_numpy())
+                found = sampler.samples(text, shingle.view(np.uint32), weight, len(part), 64 * SKETCH_WORDS)
+                bits = np.packbits((mix(found.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1)
+                words = np.ascontiguousarray(bits).view(np.int64).ravel()
+                ends = np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, pa.array(words))],
+                                                 ["text_id", "sketch"])
+
+    return sets.mapInArrow(run, "text_id string, sketch array<long>")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose texts reach the threshold."""
-    nodes = pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct()
-    sets = stage(_sets(texts.join(nodes, "text_id", "left_semi").dropDuplicates(["text_id"]), rarity), "shingle-sets")
     sides = [sets.select(F.col("text_id").alias(s), F.struct("shingles", "weights").alias(f"set_{s}")) for s in "ab"]
 
     def run(batches):
@@ -182,25 +201,35 @@ def near_classes(documents: DataFrame, threshold: float = SIMILARITY) -> DataFra
     members = stage(members.join(shared.filter("first <> last").select("bucket", "first"), "bucket"), "buckets")
 
     with_first = members.filter("text_id <> first").select(F.col("first").alias("a"), F.col("text_id").alias("b"))
-    links = _linked(stage(with_first.distinct(), "first-pairs"), texts, rarity, threshold)
+    sides = [prints.select(F.col("text_id").alias(s), F.col("samples").alias(f"samples_{s}")) for s in "ab"]
+    agreed = F.size(F.filter(F.arrays_zip("samples_a", "samples_b"), lambda s: s["samples_a"] == s["samples_b"]))
+    # Three standard deviations below the threshold.
+    likely = stage(with_first.distinct().join(sides[0], "a").join(sides[1], "b")
+                   .filter(agreed >= int(SAMPLES * (threshold - 0.18))).select("a", "b"), "first-pairs")
+    nodes = members.select("text_id").distinct()
+    sets = stage(_sets(texts.join(nodes, "text_id", "left_semi").dropDuplicates(["text_id"]), rarity), "shingle-sets")
+    links = _linked(likely, sets, threshold)
     classes = stage(components(links), "classes")
 
     placed = members.join(classes, members.text_id == classes.node, "left").select(
         "bucket", "text_id", "first", F.coalesce("root", "text_id").alias("root"))
     mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
     # Pairs with a bucket's first text are already decided.
-    rest = stage(placed.filter("text_id <> first").join(mixed.select("bucket"), "bucket", "left_semi")
-                 .join(prints, "text_id").select("bucket", "text_id", "root", "samples"), "mixed-buckets")
-    other = rest.select("bucket", F.col("text_id").alias("b"), F.col("root").alias("root_b"),
-                        F.col("samples").alias("samples_b"))
-    agreed = F.size(F.filter(F.arrays_zip("samples", "samples_b"), lambda s: s["samples"] == s["samples_b"]))
-    across = rest.join(other, (rest.bucket == other.bucket) & (F.col("text_id") < F.col("b"))
-                       & (F.col("root") != F.col("root_b")) & (agreed >= int(SAMPLES * (threshold - 0.2))))
-    pairs = stage(across.select(F.col("text_id").alias("a"), "b").distinct(), "across-pairs")
+    rest = stage(placed.filter("text_id <> first").join(mixed.select("bucket"), "bucket", "left_semi"), "mixed-buckets")
+    sketches = _sketches(sets.join(rest.select("text_id").distinct(), "text_id", "left_semi"))
+    rest = stage(rest.join(sketches, "text_id").select("bucket", F.col("text_id").alias("a"), F.col("root").alias("root_a"),
+                                                       F.col("sketch").alias("sketch_a")), "sketched")
+    other = rest.toDF("same", "b", "root_b", "sketch_b")
+    differing = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                     for i in range(SKETCH_WORDS)), F.lit(0))
+    # Half of the samples that differ differ in their bit; again three standard deviations.
+    most = int(64 * SKETCH_WORDS * (1 - threshold + 0.08) / 2)
+    across = rest.join(other, (F.col("bucket") == F.col("same")) & (F.col("a") < F.col("b"))
+                       & (F.col("root_a") != F.col("root_b")) & (differing <= most))
+    pairs = stage(across.select("a", "b").distinct(), "across-pairs")
     if pairs.isEmpty():
         return classes
-    more = _linked(pairs, texts, rarity, threshold)
-    return stage(components(links.union(more)), "classes")
+    return stage(components(links.union(_linked(pairs, sets, threshold))), "classes")
 
 
 def mark_near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
