@@ -51,7 +51,11 @@ def test_claims_replay_and_order_do_not_matter(spark, odd_dir):
     q_two = rows_of_spark(read_latest(spark, two["quarantine"], SCHEMAS["claim_items"]))
     assert q_one, "odd rows lacking member or date must be quarantined"
     assert len(q_one) == len(set(q_one))
-    assert set(q_two) <= set(q_one)
+    assert q_two == q_one
+    three = fresh_tables()
+    ingest.upsert_claims(spark, three, early)
+    ingest.upsert_claims(spark, three, late)
+    assert rows_of_spark(read_latest(spark, three["quarantine"], SCHEMAS["claim_items"])) == q_one
 
 
 def test_claims_quarantine_holds_every_invalid_row_once(spark, odd_dir):
@@ -65,11 +69,10 @@ def test_claims_quarantine_holds_every_invalid_row_once(spark, odd_dir):
           SELECT item_id FROM (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY loaded_at DESC) rn
                                FROM claim_items)
           WHERE rn = 1 AND (member_code IS NULL OR service_date IS NULL)) h USING (item_id)
-        WHERE c.member_code IS NULL OR c.service_date IS NULL
     """, quarantined.columns)
     got = rows_of_spark(quarantined)
     assert len(got) == len(set(got))
-    assert set(expected) <= set(got)
+    assert got == expected
 
 
 @pytest.mark.parametrize("cuts", [[], [dt.datetime(2020, 7, 1)], [dt.datetime(2020, 3, 1), dt.datetime(2021, 2, 1)]])
@@ -86,6 +89,25 @@ def test_month_spend_equals_full_recomputation(spark, odd_dir, cuts):
     assert rows_of_spark(replay) == expected
 
 
+def test_month_spend_survives_a_stop_between_its_writes(spark, odd_dir, monkeypatch):
+    early, late = ingest.load_batches(load(spark, odd_dir, "claim_items"), [dt.datetime(2020, 7, 1)])
+    tables = fresh_tables()
+    ingest.merge_month_spend(spark, tables, early)
+    write = ingest.write_snapshot
+
+    def stop(df, table, *rest):
+        if table == tables["items"]:
+            raise RuntimeError("stopped")
+        return write(df, table, *rest)
+
+    monkeypatch.setattr(ingest, "write_snapshot", stop)
+    with pytest.raises(RuntimeError):
+        ingest.merge_month_spend(spark, tables, late)
+    monkeypatch.setattr(ingest, "write_snapshot", write)
+    result = ingest.merge_month_spend(spark, tables, late)
+    assert rows_of_spark(result) == rows_of_sql(duck(odd_dir), ingest.MEMBER_MONTH_SPEND_UPSERT_SQL, result.columns)
+
+
 def test_register_keeps_text_exactly(spark, odd_dir):
     out = ingest.enrollment_ingest_job(spark, odd_dir)
     plans = {r.plan for r in out.select("plan").distinct().collect()}
@@ -108,7 +130,7 @@ def test_csv_roundtrip_keeps_null_apart_from_empty(spark):
     rows = [
         ("m1", dt.date(2020, 1, 1), None, None, None, "SP", "Plano B ", "Saúde", dt.datetime(2020, 1, 1, 1, 2, 3, 456789)),
         ("m2", None, dt.date(2021, 1, 1), "", dt.date(1970, 5, 6), None, " x", "y", dt.datetime(2021, 6, 1)),
-        (" m3", dt.date(2020, 2, 2), None, " 52 ", None, "RJ", "a,b", 'q"uote', dt.datetime(2020, 2, 2)),
+        (" m3", dt.date(2020, 2, 2), None, " 52 ", None, "RJ", "a,b\nc", 'q"uote', dt.datetime(2020, 2, 2)),
     ]
     df = spark.createDataFrame(rows, schema)
     folder = os.path.join(tempfile.mkdtemp(prefix="tierwise-csv-"), "out")

@@ -1,9 +1,14 @@
 """Risk tiering jobs against reference SQL over the same tables."""
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 
+from tierwise.functions.periods import add_months
 from tierwise.plans import risk
-from tests.conftest import check_against_sql
+from tierwise.plans.common import current_claim_items
+from tests.conftest import check_against_sql, rows_of_spark
 
 CASES = [
     (risk.member_period_spend_job, risk.MEMBER_PERIOD_SPEND_SQL),
@@ -23,3 +28,35 @@ CASES = [
 def test_risk_job_matches_sql(spark, request, job, sql, folder):
     path = request.getfixturevalue(folder)
     check_against_sql(job(spark, path), sql, path)
+
+
+@pytest.mark.parametrize("job,sql", [CASES[3], CASES[4], CASES[8]], ids=["share", "tiers", "concentration"])
+def test_rankings_are_the_same_in_many_buckets(spark, odd_dir, job, sql):
+    spark.conf.set("tierwise.rank.rowsPerBucket", "40")
+    try:
+        check_against_sql(job(spark, odd_dir), sql, odd_dir)
+    finally:
+        spark.conf.unset("tierwise.rank.rowsPerBucket")
+
+
+def test_many_spaced_anchors_give_only_these_months(spark, odd_dir):
+    current = current_claim_items(spark, odd_dir)
+    anchors = [add_months(dt.date(2004, 1, 1), 3 * i) for i in range(70)]
+    got = risk.anchored_spend(current, anchors)
+    one = dt.date(2021, 1, 1)
+    assert {r.anchor for r in got.select("anchor").distinct().collect()} <= set(anchors)
+    assert rows_of_spark(got.filter(got.anchor == one)) == rows_of_spark(risk.anchored_spend(current, [one]))
+
+
+def test_a_rank_exactly_on_a_cut_is_within_it(spark):
+    def member(name, part, whole):
+        row = [name]
+        for _ in ("d0", "d1", "d6"):
+            row += [float(Decimal(part) / Decimal(whole)), Decimal(part), Decimal(whole)]
+        return tuple(row)
+
+    schema = "member_code string, " + ", ".join(
+        f"{p}_acumulado double, {p}_part decimal(21,0), {p}_whole decimal(21,0)" for p in ("d0", "d1", "d6"))
+    rows = [member("on", 3, 4), member("above", 3 * 10**19 + 1, 4 * 10**19), member("high", 9, 10), member("last", 10, 10)]
+    got = {r.member_code: r.target for r in risk.blend(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"on": 1, "above": 2, "high": 2, "last": 3}

@@ -85,7 +85,7 @@ def test_reloaded_model_scores_identically(spark, data_dir, fitted):
     original = sorted(map(tuple, fitted.scores.collect()))
     assert sorted(map(tuple, again.collect())) == original
     unlabeled = fitted.rows.drop("split", "target", *tm.FINGERPRINT)
-    assert tm.TierModel.load(fitted.model_folder).score(unlabeled).count() == fitted.rows.count()
+    assert tm.TierModel.load(spark, fitted.model_folder).score(unlabeled).count() == fitted.rows.count()
 
 
 def test_confident_medium_counts_brute_force(spark, data_dir, fitted):

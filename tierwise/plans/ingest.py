@@ -30,9 +30,9 @@ from pyspark.sql import types as T
 
 from tierwise.functions.text import to_number
 from tierwise.operators.current import latest_version
-from tierwise.session import table_root
+from tierwise.session import stage, table_root
 from tierwise.sources.sinks import read_csv, write_csv
-from tierwise.sources.snapshots import read_latest, write_snapshot
+from tierwise.sources.snapshots import read_all, read_latest, write_snapshot
 from tierwise.sources.tables import SCHEMAS, load
 
 CLASSES = ["alto_risco", "medio_risco", "baixo_risco"]
@@ -104,19 +104,20 @@ def claim_is_valid() -> Column:
 def upsert_claims(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
     """Merge one load of claim items; returns the current valid claims.
 
-    The stored item table keeps each item's latest version even when that
-    version lacks member or date (it then hides the item's older versions, and
-    a later replay of those older rows cannot bring them back).  Readers see
-    only valid rows.  Quarantine gets the distinct invalid rows of the batch
-    and, whole, every item whose latest version is invalid.
+    The load's rows are added to the history first; both tables follow from the
+    history, so they do not depend on how the rows were cut into loads or on
+    their order, and a stop at any point is mended by loading again.  The stored item table
+    keeps each item's latest version even when that version lacks member or date (it then
+    hides the item's older versions); readers see only valid rows.  Quarantine holds each
+    distinct invalid row and, whole, every item whose latest version is invalid.
     """
     schema = SCHEMAS["claim_items"]
-    current = read_latest(spark, tables["items"], schema)
-    merged, _ = merge_latest(current, batch, "item_id", "loaded_at")
-    stored = write_snapshot(merged.select(*schema.names), tables["items"])
+    write_snapshot(batch.select(*schema.names), tables["history"])
+    history = read_all(spark, tables["history"], schema)
+    stored = write_snapshot(latest_version(history, "item_id", "loaded_at").select(*schema.names), tables["items"])
     hidden = stored.filter(~claim_is_valid()).select("item_id")
-    bad = batch.filter(~claim_is_valid()).unionByName(batch.join(hidden, "item_id", "left_semi"))
-    merge_quarantine(spark, tables, bad.select(*schema.names))
+    bad = history.filter(~claim_is_valid()).unionByName(history.join(hidden, "item_id", "left_semi"))
+    write_snapshot(bad.select(*schema.names).distinct(), tables["quarantine"])
     return stored.filter(claim_is_valid())
 
 
@@ -152,8 +153,9 @@ def encounters_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_age_years(register: DataFrame) -> DataFrame:
-    """Add the numeric age read from the free-text age column."""
-    return register.withColumn("age_years", to_number("age"))
+    """Add the numeric age read from the free-text age column, right after it."""
+    at = register.columns.index("age") + 1
+    return register.select(*register.columns[:at], to_number("age").alias("age_years"), *register.columns[at:])
 
 
 def upsert_register(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
@@ -237,7 +239,8 @@ def merge_month_spend(spark: SparkSession, tables: TableSet, batch: DataFrame) -
     Only the months a load touches are recomputed: the months of items it adds
     and, for items it corrects, both the month of the old version and the
     month of the new one (a correction may move an item).  All other month
-    rows are carried over unchanged.
+    rows are carried over unchanged.  The item table is written last: until then a
+    rerun finds the same changed items and computes the same months again.
     """
     schema = SCHEMAS["claim_items"]
     keys = ["member_code", "year", "month"]
@@ -246,11 +249,13 @@ def merge_month_spend(spark: SparkSession, tables: TableSet, batch: DataFrame) -
     old_versions = current.join(changed.select("item_id"), "item_id", "left_semi")
     touched = (with_service_month(old_versions.unionByName(changed).filter(claim_is_valid()))
                .select(*keys).distinct())
-    items = write_snapshot(merged.select(*schema.names), tables["items"])
+    items = stage(merged.select(*schema.names), "merged-items")
     recomputed = month_spend(with_service_month(items).join(touched, keys, "left_semi").select(*schema.names))
     months = read_latest(spark, tables["month_spend"], MONTH_SPEND_SCHEMA)
     updated = months.join(touched, keys, "left_anti").unionByName(recomputed)
-    return write_snapshot(updated.select(*MONTH_SPEND_SCHEMA.names), tables["month_spend"])
+    written = write_snapshot(updated.select(*MONTH_SPEND_SCHEMA.names), tables["month_spend"])
+    write_snapshot(items, tables["items"])
+    return written
 
 
 def load_batches(claims: DataFrame, cuts: Sequence) -> list[DataFrame]:

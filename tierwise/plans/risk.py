@@ -24,7 +24,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.periods import Period, add_months, months_between, tiering_periods
@@ -38,6 +38,7 @@ SPEND = "decimal(28,2)"
 WEIGHTS = {"d0": 0.6, "d1": 0.25, "d6": 0.15}
 CUTS = (0.75, 0.9)
 EPSILON = Decimal("0.00001")
+WHOLE = "decimal(21,0)"
 
 # Sort order of each period's ranking: later periods break ties on the
 # earlier periods' spend, then on the member code.
@@ -172,15 +173,41 @@ def rerank(spend: DataFrame, group: Sequence[str] = (), rows_per_bucket: int | N
         out = out.withColumns({
             f"{p}_pct": F.try_divide((F.col(f"{p}_gasto") + F.lit(EPSILON)).cast("double"), total),
             f"{p}_acumulado": F.try_divide(numerator.cast("double"), total),
+            # The same share as two whole numbers.
+            f"{p}_part": (numerator * 10_000_000).cast(WHOLE),
+            f"{p}_whole": (F.col("_total") * 10_000_000).cast(WHOLE),
         }).drop("_run", "_total")
     return out
 
 
+def _within(cut: float) -> Column:
+    """Whether the blended rank is at most ``cut``, by long division of the exact shares to 32 digits."""
+    digits = F.lit(Decimal(10) ** 16).cast("decimal(17,0)")
+    first = F.lit(-Decimal(str(cut)) * 100 * Decimal(10) ** 16).cast("decimal(38,0)")
+    second = F.lit(Decimal(0)).cast("decimal(38,0)")
+    for p, w in WEIGHTS.items():
+        whole = F.col(f"{p}_whole")
+        scaled = F.col(f"{p}_part") * digits
+        rest = (scaled % whole).cast(WHOLE) * digits
+        percent = F.lit(round(w * 100))
+        first += ((scaled - scaled % whole) / whole).cast(WHOLE) * percent
+        second += ((rest - rest % whole) / whole).cast(WHOLE) * percent
+    return first.cast(WHOLE) * digits + second <= 0
+
+
 def blend(ranked: DataFrame) -> DataFrame:
-    """Blended rank and tier from the three cumulative shares."""
+    """Blended rank and tier from the three cumulative shares.
+
+    Ranks next to a cut are decided on exact numbers.  When nobody has spend in one of the
+    periods its shares, and so the blended ranks, do not exist and every member is in the last tier.
+    """
     rank_int = sum(F.lit(w) * F.col(f"{p}_acumulado") for p, w in WEIGHTS.items())
     low, high = CUTS
-    target = F.when(F.col("rank_int") <= low, 1).when(F.col("rank_int") <= high, 2).otherwise(3)
+
+    def at_most(cut: float) -> Column:
+        return F.when(F.abs(F.col("rank_int") - cut) < 1e-9, _within(cut)).otherwise(F.col("rank_int") <= cut)
+
+    target = F.when(at_most(low), 1).when(at_most(high), 2).otherwise(3)
     return ranked.withColumn("rank_int", rank_int).withColumn("target", target.cast("int"))
 
 

@@ -154,8 +154,8 @@ class TierModel:
         self.pipeline.write().save(folder)
 
     @staticmethod
-    def load(folder: str) -> "TierModel":
-        return TierModel(PipelineModel.load(folder))
+    def load(spark: SparkSession, folder: str) -> "TierModel":
+        return TierModel(PipelineModel.read().session(spark).load(folder))
 
 
 def fit_tier_model(train: DataFrame, seed: int = BALANCE_SEED) -> TierModel:
@@ -281,7 +281,7 @@ def tier_model_save_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved model in a new session and score every blended row."""
     fitted = run_for(spark, data_dir)
     other = spark.newSession()
-    reloaded = TierModel.load(fitted.model_folder)
+    reloaded = TierModel.load(other, fitted.model_folder)
     rows = other.read.parquet(*fitted.rows.inputFiles()).drop("split", *FINGERPRINT)
     return reloaded.score(rows).select(*SCORE_COLUMNS)
 

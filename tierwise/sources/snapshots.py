@@ -59,6 +59,12 @@ def read_latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
+def read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The rows of every committed snapshot of ``table``, for tables whose writes add up."""
+    paths = [p for _, p, ok in _snapshots(spark, table) if ok]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the next snapshot of ``table`` and return it read back."""
     spark = df.sparkSession
