@@ -1,6 +1,7 @@
 """Fuzzy line deduplication: of all lines that say nearly the same, the first one stays.
 
-A line's shingles are the eight characters from the start of each of its words.  Two lines are linked when the
+A line's shingles are the eight characters from the start of each of its words, from every eighth character of a
+longer word, and from every character of a script without spaces.  Two lines are linked when the
 Jaccard similarity of their shingle sets is 0.8 or more, and lines joined by a chain of links form a
 class.  Candidates share one of eight bands of three MinHash values, which finds 997 of
 1,000 pairs at 0.8.  Each line is compared with the first line of its buckets; pairs across classes are compared
@@ -22,20 +23,30 @@ BANDS, ROWS = 8, 3
 WIDTH = 8
 
 
+def shingle_texts(line: Column) -> Column:
+    """The characters from each shingle's start on, repeats included."""
+    own = "\u0e00-\u0eff\u2e80-\uffef"  # Thai, Lao and East Asian characters, which no spaces part
+    pattern = f"(?s)(?=([^ ].{{{WIDTH - 1}}}))(?:[{own}]|[^ {own}]{{1,{WIDTH}}}) *"
+    return F.regexp_extract_all(F.concat(line, F.lit(" " * WIDTH)), F.lit(pattern), F.lit(1))
+
+
 def line_shingles(line: Column) -> Column:
-    """Distinct hashes of the characters from each word's start on."""
-    padded = F.concat(line, F.lit(" " * WIDTH))
-    starts = F.regexp_extract_all(padded, F.lit(f"(?<![^ ])(?=([^ ].{{{WIDTH - 1}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(starts, lambda s: F.xxhash64(s)))
+    """Distinct hashes of a line's shingles."""
+    return F.array_distinct(F.transform(shingle_texts(line), lambda s: F.xxhash64(s)))
 
 
-def line_buckets(shingles: Column) -> Column:
-    """One value for each band of MinHash values; the k-th is the least shingle after flipping fixed bits."""
-    def least(k: int) -> Column:
-        flip = F.xxhash64(F.lit(k))
-        return F.array_min(F.transform(shingles, lambda h: h.bitwiseXOR(flip)))
+def line_buckets(lines: DataFrame) -> DataFrame:
+    """(line_id, bucket) for every band of every line; ``lines`` has one row for each line_id.
 
-    return F.array(*[F.xxhash64(F.lit(band), *[least(band * ROWS + i) for i in range(ROWS)]) for band in range(BANDS)])
+    The k-th MinHash value is the least shingle hash after flipping fixed bits.  The values are aggregates over the
+    shingles as rows, which stay in the partition of their line.
+    """
+    shingles = lines.select("line_id", F.explode(shingle_texts(F.col("line"))).alias("shingle")).select(
+        "line_id", F.xxhash64("shingle").alias("shingle"))
+    least = shingles.groupBy("line_id").agg(*[
+        F.min(F.col("shingle").bitwiseXOR(F.xxhash64(F.lit(k)))).alias(f"least_{k}") for k in range(BANDS * ROWS)])
+    bands = [F.xxhash64(F.lit(band), *[f"least_{band * ROWS + i}" for i in range(ROWS)]) for band in range(BANDS)]
+    return least.select("line_id", F.explode(F.array(*bands)).alias("bucket"))
 
 
 def similar(a: str, b: str, threshold: float) -> Column:
@@ -46,16 +57,15 @@ def similar(a: str, b: str, threshold: float) -> Column:
 
 def line_classes(lines: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """(node, root) for every line that has a near duplicate; ``lines`` has columns line and line_id, its hash."""
-    buckets = line_buckets(F.col("shingles"))
-    members = (lines.withColumn("shingles", line_shingles(F.col("line"))).filter(F.size("shingles") > 0)
-               .select("line_id", F.explode(buckets).alias("bucket")))
-    members = stage(members.distinct(), "line-buckets")
+    # A line that stands in many documents is one row from here on.
+    lines = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    members = stage(line_buckets(lines), "line-buckets")
     shared = (members.groupBy("bucket").agg(F.min("line_id").alias("first"), F.max("line_id").alias("last"))
               .filter("first <> last").select("bucket", "first"))
     members = stage(members.join(shared, "bucket"), "shared-buckets")
 
     nodes = members.select("line_id").distinct()
-    sets = stage(lines.join(nodes, "line_id", "left_semi").dropDuplicates(["line_id"])
+    sets = stage(lines.join(nodes, "line_id", "left_semi")
                  .select("line_id", line_shingles(F.col("line")).alias("shingles")), "line-sets")
 
     def side(name: str) -> DataFrame:
