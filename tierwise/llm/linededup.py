@@ -4,8 +4,9 @@ A line's shingles are the eight characters from the start of each of its words,
 longer word, and from every character of a script without spaces.  Two lines are linked when the
 Jaccard similarity of their shingle sets is 0.8 or more, and lines joined by a chain of links form a
 class.  Candidates share one of eight bands of three MinHash values, which finds 997 of
-1,000 pairs at 0.8.  Each line is compared with the first line of its buckets; pairs across classes are compared
-only in buckets that still hold several.  Everything is DataFrame functions.
+1,000 pairs at 0.8.  Each line is compared with the first line of its buckets, then, in buckets that still hold several
+classes, with up to three more of their lines; what is left there is compared pair by pair across classes.  Everything
+is DataFrame functions.
 
 Lines go by a 64-bit hash; among a thousand million different lines two are confused with a chance of 3 %.
 """
@@ -21,6 +22,7 @@ from tierwise.session import stage
 SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
 WIDTH = 8
+PIVOTS = 3
 
 
 def shingle_texts(line: Column) -> Column:
@@ -52,7 +54,9 @@ def line_buckets(lines: DataFrame) -> DataFrame:
 def similar(a: str, b: str, threshold: float) -> Column:
     """Whether two shingle sets reach the threshold."""
     both = F.size(F.array_intersect(a, b))
-    return both >= F.lit(threshold) * (F.size(a) + F.size(b) - both)
+    # Sets of very different sizes need no look at their members.
+    possible = F.least(F.size(a), F.size(b)) >= F.lit(threshold) * F.greatest(F.size(a), F.size(b))
+    return possible & (both >= F.lit(threshold) * (F.size(a) + F.size(b) - both))
 
 
 def line_classes(lines: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -72,21 +76,48 @@ def line_classes(lines: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
         return sets.select(F.col("line_id").alias(name), F.col("shingles").alias(f"set_{name}"))
 
     first = members.filter("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()
-    links = stage(first.join(side("a"), "a").join(side("b"), "b").filter(similar("set_a", "set_b", threshold))
-                  .select("a", "b"), "line-links")
-    classes = stage(components(links), "line-classes")
-
-    placed = members.join(classes, members.line_id == classes.node, "left").select(
-        "bucket", "first", F.col("line_id").alias("a"), F.coalesce("root", "line_id").alias("root_a"))
-    mixed = placed.groupBy("bucket").agg(F.min("root_a").alias("low"), F.max("root_a").alias("high")).filter("low <> high")
-    # Pairs with a bucket's first line are already decided.
-    rest = stage(placed.filter("a <> first").join(mixed.select("bucket"), "bucket", "left_semi")
-                 .join(side("a"), "a").select("bucket", "a", "root_a", "set_a"), "mixed-line-buckets")
-    other = rest.select(F.col("bucket").alias("same"), F.col("a").alias("b"), F.col("root_a").alias("root_b"),
-                        F.col("set_a").alias("set_b"))
-    more = rest.join(other, (F.col("bucket") == F.col("same")) & (F.col("a") < F.col("b"))
-                     & (F.col("root_a") != F.col("root_b")) & similar("set_a", "set_b", threshold))
-    return stage(components(links.union(more.select("a", "b"))), "line-classes")
+    links = first.join(side("a"), "a").join(side("b"), "b").filter(similar("set_a", "set_b", threshold))
+    classes = components(links.select("a", "b"))
+    classes = stage(nodes.join(classes, nodes.line_id == classes.node, "left")
+                    .select(F.col("line_id").alias("node"), F.coalesce("root", "line_id").alias("root")), "line-classes")
+    rest = members.join(classes, members.line_id == classes.node).select("bucket", "line_id", "root")
+    rest = stage(_mixed(rest), "mixed-line-buckets")
+    sets = stage(sets.join(rest.select("line_id").distinct(), "line_id", "left_semi"), "mixed-line-sets")
+    for turn in range(PIVOTS):
+        pivot = rest.groupBy("bucket").agg(
+            F.min(F.struct(F.xxhash64(F.lit(turn), "line_id"), "line_id", "root")).alias("pivot"))
+        pairs = (rest.join(pivot, "bucket").filter("root <> pivot.root")
+                 .select(F.col("pivot.line_id").alias("a"), F.col("line_id").alias("b"),
+                         F.col("pivot.root").alias("root_a"), F.col("root").alias("root_b")).distinct())
+        joined = _joined_roots(pairs.join(side("a"), "a").join(side("b"), "b")
+                               .filter(similar("set_a", "set_b", threshold)))
+        if joined.isEmpty():
+            break
+        classes, rest = _renamed(classes, joined), stage(_mixed(_renamed(rest, joined)), "mixed-line-buckets")
+
+    rest = stage(rest.join(side("a"), F.col("line_id") == F.col("a"))
+                 .select("bucket", "a", F.col("root").alias("root_a"), "set_a"), "last-line-buckets")
+    other = rest.toDF("same", "b", "root_b", "set_b")
+    across = rest.join(other, (F.col("bucket") == F.col("same")) & (F.col("a") < F.col("b"))
+                       & (F.col("root_a") != F.col("root_b")) & similar("set_a", "set_b", threshold))
+    return stage(_renamed(classes, _joined_roots(across)), "line-classes")
+
+
+def _mixed(rest: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several classes."""
+    mixed = rest.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
+    return rest.join(mixed.select("bucket"), "bucket", "left_semi")
+
+
+def _joined_roots(links: DataFrame) -> DataFrame:
+    """(old, new) for the roots of classes that ``links`` join."""
+    found = components(links.select(F.col("root_a").alias("a"), F.col("root_b").alias("b")))
+    return stage(found.toDF("old", "new"), "joined-classes")
+
+
+def _renamed(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the roots of joined classes replaced."""
+    return rows.join(joined, rows.root == joined.old, "left").withColumn("root", F.coalesce("new", "root")).drop("old", "new")
 
 
 def repeated_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -99,6 +130,7 @@ def repeated_lines(documents: DataFrame, threshold: float = SIMILARITY) -> DataF
     lines = (documents.select("doc_id", key, F.posexplode(F.split("text", "\n")).alias("place", "line"))
              .filter(F.trim("line") != "").withColumn("line_id", F.xxhash64("line")))
     classes = line_classes(lines.select("line", "line_id"), threshold)
+    lines = stage(lines.select("line_id", "doc_id", "document", "place"), "line-places")
     where = F.struct("doc_id", "document", "place")
     # Summed by line before the classes are joined, so a very common line is one row there.
     firsts = lines.groupBy("line_id").agg(F.min(where).alias("first"), F.count(F.lit(1)).alias("n"))
