@@ -14,7 +14,7 @@ import pytest
 
 from tierwise.session import build_session
 
-PROJECT_TABLES = ["claim_items", "encounters", "enrollment", "member_scores", "study_encounters", "gems"]
+PROJECT_TABLES = ["claim_items", "encounters", "enrollment", "member_scores", "score_runs", "study_encounters", "gems"]
 
 
 def data_root() -> str:

@@ -59,6 +59,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("pred_baixo_risco", T.DoubleType()),
         T.StructField("scored_at", T.TimestampNTZType()),
     ]),
+    "score_runs": T.StructType([
+        T.StructField("member_code", T.StringType()),
+        T.StructField("anchor_month", T.DateType()),
+        T.StructField("pred_class", T.StringType()),
+        T.StructField("pred_alto_risco", T.DoubleType()),
+        T.StructField("pred_medio_risco", T.DoubleType()),
+        T.StructField("pred_baixo_risco", T.DoubleType()),
+        T.StructField("scored_at", T.TimestampNTZType()),
+    ]),
     "study_encounters": T.StructType([
         T.StructField("member_code", T.StringType()),
         T.StructField("service_date", T.DateType()),
