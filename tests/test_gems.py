@@ -143,3 +143,45 @@ def test_woe_pipeline_outputs(spark, data_dir):
     tpr = roc["sensitivity"].values
     area = float(np.sum((fpr[1:] - fpr[:-1]) * (tpr[1:] + tpr[:-1]) / 2))
     assert math.isclose(area, metrics["roc_auc"], rel_tol=1e-9)
+
+
+def test_training_table_is_balanced_and_standardised(spark, data_dir):
+    table = gems.gems_training_table_job(spark, data_dir).toPandas()
+    train = gems.gems_stratified_split_job(spark, data_dir).filter("split = 'train'").toPandas()
+    raw = gems._gems(spark, data_dir).toPandas().set_index("gem_id")
+    assert set(table.gem_id) <= set(train.gem_id) and table.gem_id.is_unique
+    assert (table.is_ideal == 1).sum() == (table.is_ideal == 0).sum() == train.is_ideal.value_counts().min()
+    for column in gems.PREDICTORS:
+        values = raw.loc[train.gem_id, column]
+        want = (raw.loc[table.gem_id, column] - values.mean()) / values.std()
+        assert np.allclose(table[column], want)
+
+
+def test_fitted_bins_are_few_and_not_small(spark, data_dir):
+    table = gems.gems_woe_fitted_bins_job(spark, data_dir).toPandas()
+    n = gems.gems_stratified_split_job(spark, data_dir).filter("split = 'train'").count()
+    for _, bins in table.groupby("variable"):
+        bins = bins.sort_values("bin")
+        assert list(bins.bin) == list(range(1, len(bins) + 1)) and len(bins) <= 8
+        assert bins["count"].sum() == n and bins["count"].min() >= 0.05 * n
+        assert list(bins.lower[1:]) == list(bins.upper[:-1])
+        assert np.isclose(bins.bin_iv.sum(), bins.total_iv.iloc[0])
+
+
+def test_fitted_coefficients_give_the_published_probabilities(spark, data_dir):
+    terms = gems.gems_fitted_coefficients_job(spark, data_dir).toPandas()
+    raw = terms[terms.model == "raw"].set_index("term").estimate
+    assert set(terms.term[terms.model == "woe"]) == {"(Intercept)", *gems.WOE_FEATURES}
+    rows = gems.gems_interaction_normalize_job(spark, data_dir).filter("split = 'test'").toPandas().set_index("gem_id")
+    odds = raw["(Intercept)"] + sum(raw[c] * rows[c] for c in gems.RAW_FEATURES)
+    scored = gems.gems_logit_raw_job(spark, data_dir).toPandas().set_index("gem_id")
+    assert np.allclose(scored.prob_ideal, 1 / (1 + np.exp(-odds.loc[scored.index])))
+
+
+def test_dependent_predictors_are_left_out(spark):
+    from tierwise.operators.models import coefficient_table, fit_logistic
+
+    rows = [(float(i), 2.0 * i + 1, 5.0, float(i * i % 7), int(i % 3 == 0)) for i in range(60)]
+    table = spark.createDataFrame(rows, "a double, b double, c double, d double, y int")
+    terms = {t[0]: t[1] for t in coefficient_table(fit_logistic(table, ["a", "b", "c", "d"], "y"), ["a", "b", "c", "d"])}
+    assert terms["b"] is None and terms["c"] is None and terms["a"] is not None and terms["d"] is not None

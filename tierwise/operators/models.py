@@ -36,9 +36,30 @@ def logistic_pipeline(features: Sequence[str], label: str, prediction: str = "pr
     return Pipeline(stages=[assembler, glm])
 
 
+def independent_features(rows: DataFrame, features: Sequence[str], tolerance: float = 1e-9) -> list[str]:
+    """``features`` without those that are constant or a linear combination of the ones before them.
+
+    One aggregate gives the covariances; the elimination works on that small matrix.
+    """
+    pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
+    found = rows.agg(*[F.covar_samp(a, b).alias(f"c{i}") for i, (a, b) in enumerate(pairs)]).first()
+    cov = {}
+    for (a, b), value in zip(pairs, found):
+        cov[a, b] = cov[b, a] = value or 0.0
+    left, kept = dict(cov), []
+    for f in features:
+        if left[f, f] > tolerance * cov[f, f]:
+            kept.append(f)
+            left = {(a, b): v - left[a, f] * left[f, b] / left[f, f] for (a, b), v in left.items()}
+    return kept
+
+
 def fit_logistic(train: DataFrame, features: Sequence[str], label: str, prediction: str = "prob") -> PipelineModel:
     """Fit the logistic pipeline; raise :class:`SeparationError` when the
-    fitted probabilities reproduce the labels exactly (no finite MLE)."""
+    fitted probabilities reproduce the labels exactly (no finite MLE).
+
+    Constant and linearly dependent predictors are left out of the fit."""
+    features = independent_features(rows=train, features=features)
     rows = train.select(*features, F.col(label).cast("double").alias(label)).na.drop()
     model = logistic_pipeline(features, label, prediction).fit(rows)
     glm = model.stages[-1]
@@ -54,56 +75,19 @@ def coefficient_table(model: PipelineModel, features: Sequence[str]) -> list[tup
 
     Standard errors come from the inverse information matrix of the IRLS fit;
     p-values are two-sided from the standard normal (binomial dispersion 1).
+    A predictor that the fit left out has None in all four.
     """
     glm = model.stages[-1]
     s = glm.summary
     se = list(s.coefficientStandardErrors)
     estimates = list(glm.coefficients) + [glm.intercept]
-    terms = list(features) + [INTERCEPT]
-    rows = []
+    terms = model.stages[-2].getInputCols() + [INTERCEPT]
+    rows = {}
     for term, est, err in zip(terms, estimates, se):
         z = est / err if err else float("nan")
         p = math.erfc(abs(z) / math.sqrt(2.0)) if err else float("nan")
-        rows.append((term, float(est), float(err), float(z), float(p)))
-    return [rows[-1]] + rows[:-1]
-
-
-def with_interaction_stage(left: str, right: str, name: str) -> SQLTransformer:
-    return SQLTransformer(statement=f"SELECT *, CAST({left} AS DOUBLE) * CAST({right} AS DOUBLE) AS {name} FROM __THIS__")
-
-
-def fit_class_models(train: DataFrame, features: Sequence[str], label: str, classes: Sequence[str],
-                     max_depth: int = 6, max_iter: int = 15, step: float = 0.3, seed: int = 7) -> list[PipelineModel]:
-    """One binary boosted-tree model per class (class vs rest)."""
-    models = []
-    for c in classes:
-        assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="keep")
-        gbt = GBTClassifier(featuresCol="_features", labelCol="_y", maxDepth=max_depth, maxIter=max_iter,
-                            stepSize=step, seed=seed)
-        gbt.setProbabilityCol(f"_p_{c}").setRawPredictionCol(f"_raw_{c}").setPredictionCol(f"_pred_{c}")
-        rows = train.withColumn("_y", (F.col(label) == c).cast("double"))
-        models.append(Pipeline(stages=[assembler, gbt]).fit(rows))
-    return models
-
-
-def score_classes(models: Sequence[PipelineModel], df: DataFrame, classes: Sequence[str],
-                  prob_prefix: str = "pred_", pred_col: str = "pred_class") -> DataFrame:
-    """Normalised per-class probabilities and the most probable class."""
-    out = df
-    for c, m in zip(classes, models):
-        assembler, gbt = m.stages
-        scored = gbt.transform(assembler.transform(out))
-        out = scored.withColumn(f"_s_{c}", vector_to_array(F.col(f"_p_{c}"))[1]).drop(
-            "_features", f"_p_{c}", f"_raw_{c}", f"_pred_{c}")
-    total = sum(F.col(f"_s_{c}") for c in classes)
-    probs = {f"{prob_prefix}{c}": F.col(f"_s_{c}") / total for c in classes}
-    out = out.withColumns(probs)
-    best = F.greatest(*[F.col(f"{prob_prefix}{c}") for c in classes])
-    choice = None
-    for c in classes:
-        cond = F.col(f"{prob_prefix}{c}") == best
-        choice = F.when(cond, c) if choice is None else choice.when(cond, c)
-    return out.withColumn(pred_col, choice).drop(*[f"_s_{c}" for c in classes])
+        rows[term] = (float(est), float(err), float(z), float(p))
+    return [(term, *rows.get(term, [None] * 4)) for term in [INTERCEPT, *features]]
 
 
 def fit_one_vs_rest(assembled: DataFrame, features_col: str, label: str, classes: Sequence[str],

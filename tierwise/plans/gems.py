@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.evaluate import accuracy, roc_auc, roc_curve
-from tierwise.operators.models import coefficient_table, fit_logistic
+from tierwise.operators.models import INTERCEPT, SeparationError, coefficient_table, fit_logistic
 from tierwise.operators.prep import Standardizer, dummy_encode, with_interaction
 from tierwise.operators.ranked import asc, running_rank
 from tierwise.operators.resample import downsample, stratified_folds, stratified_split
 from tierwise.operators.woe import apply_woe, fit_cuts, woe_table
-from tierwise.session import stage
+from tierwise.session import stage, table_root
+from tierwise.sources.sinks import publish
 from tierwise.sources.tables import load
 
 SPLIT_SEED = 1234
@@ -113,8 +114,7 @@ def logit_all(gems: DataFrame) -> PipelineModel:
 
 
 def coefficients(spark: SparkSession, model: PipelineModel) -> DataFrame:
-    return spark.createDataFrame(coefficient_table(model, PREDICTORS),
-                                 "term string, estimate double, std_error double, statistic double, p_value double")
+    return spark.createDataFrame(coefficient_table(model, PREDICTORS), COEFFICIENTS)
 
 
 def with_class(scored: DataFrame, positive: str = "Ideal", negative: str = "Outro") -> DataFrame:
@@ -137,15 +137,19 @@ class FittedScorer:
         return with_class(self.model.transform(rows), self.positive, self.negative)
 
 
-def fit_raw(train: DataFrame, seed: int = BALANCE_SEED) -> FittedScorer:
-    """Interaction, standardising on ``train`` (before balancing), balancing, fit."""
+def prepare_raw(train: DataFrame, seed: int = BALANCE_SEED) -> tuple[list[SQLTransformer], DataFrame]:
+    """Interaction, standardising on ``train`` (before balancing), balancing: the fitted steps and the rows to fit on."""
     interaction = SQLTransformer(statement="SELECT *, CAST(price AS DOUBLE) * CAST(x AS DOUBLE) AS price_x FROM __THIS__")
     prepared = interaction.transform(train)
     std = Standardizer(RAW_FEATURES).fit(prepared)
     scale = standardize_stage(std)
-    rows = balanced(scale.transform(prepared), seed)
+    return [interaction, scale], balanced(scale.transform(prepared), seed)
+
+
+def fit_raw(train: DataFrame, seed: int = BALANCE_SEED) -> FittedScorer:
+    steps, rows = prepare_raw(train, seed)
     logit = fit_logistic(rows, SCALED_FEATURES, "is_ideal", prediction="prob_ideal")
-    return FittedScorer(PipelineModel([interaction, scale, *logit.stages]), "Ideal", "Outro")
+    return FittedScorer(PipelineModel([*steps, *logit.stages]), "Ideal", "Outro")
 
 
 def woe_stage(table_rows, cuts) -> SQLTransformer:
@@ -215,6 +219,9 @@ def test_metrics(scored: DataFrame, positive: str) -> DataFrame:
     return acc.unionByName(auc).select("metric", F.lit("binary").alias("estimator"), "estimate")
 
 
+COEFFICIENTS = "term string, estimate double, std_error double, statistic double, p_value double"
+
+
 @dataclass
 class ScoringRun:
     """Everything one scoring pipeline produces."""
@@ -225,35 +232,61 @@ class ScoringRun:
     test_metrics: DataFrame
     roc: DataFrame
     new_rows_scored: DataFrame
+    coefficients: DataFrame
 
+    def publish(self, folder: str) -> None:
+        """Write every table under ``folder``, each replacing the one of the run before."""
+        for name, table in vars(self).items():
+            publish(table, f"{folder}/{name}")
 
-def _split_and_folds(gems: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+
+def _train_and_test(gems: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = stage(split(gems), "gems-split")
-    train = rows.filter(F.col("split") == "train")
-    test = rows.filter(F.col("split") == "test")
-    return train, test, stage(folds(train), "gems-folds")
+    return rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
 
-def run_raw(gems: DataFrame) -> ScoringRun:
-    train, test, train_folds = _split_and_folds(gems)
-    oof = stage(cross_validate(train_folds, fit_raw), "gems-oof")
-    final = fit_raw(train)
+def woe_bins(train: DataFrame) -> tuple[dict[str, list[float]], DataFrame]:
+    """Cuts fitted on the training gems, and the table of the bins between them."""
+    cuts = fit_cuts(train, "is_ideal", PREDICTORS)
+    return cuts, woe_table(train, "is_ideal", cuts)
+
+
+def woe_fitter(train: DataFrame):
+    """Fits a scorer on any of the training rows, with the bins of them all."""
+    cuts, table = woe_bins(train)
+    bins = table.collect()
+    return lambda rows: fit_woe(rows, cuts, bins)
+
+
+def out_of_fold(train: DataFrame, fit) -> DataFrame:
+    return stage(cross_validate(stage(folds(train), "gems-folds"), fit), "gems-oof")
+
+
+def fitted_terms(spark: SparkSession, scorer: FittedScorer | None, features: list[str], suffix: str) -> DataFrame:
+    """Coefficient table with the predictors' plain names; all NULL without a scorer."""
+    rows = coefficient_table(scorer.model, features) if scorer else [(t, *[None] * 4) for t in [INTERCEPT, *features]]
+    return spark.createDataFrame([(row[0].removesuffix(suffix), *row[1:]) for row in rows], COEFFICIENTS)
+
+
+def _run(train: DataFrame, test: DataFrame, fit, positive: str, features: list[str], suffix: str) -> ScoringRun:
+    oof = out_of_fold(train, fit)
+    final = fit(train)
     scored = stage(final.score(test), "gems-test")
-    new_rows = final.score(test.select("gem_id", *PREDICTORS))
-    return ScoringRun(scored, oof, fold_metrics(oof, "Ideal"), test_metrics(scored, "Ideal"),
-                      roc_curve(scored, "prob_ideal", F.col("is_ideal") == 1), new_rows)
+    new_rows = final.score(test.select("gem_id", *PREDICTORS)).select("gem_id", "prob_ideal", "pred_class")
+    plain = ["gem_id", "is_ideal", "prob_ideal", "pred_class"]
+    return ScoringRun(scored.select(*plain), oof.select("fold", *plain), fold_metrics(oof, positive),
+                      test_metrics(scored, positive), roc_curve(scored, "prob_ideal", F.col("is_ideal") == 1), new_rows,
+                      fitted_terms(train.sparkSession, final, features, suffix))
+
+
+def run_raw(gems: DataFrame) -> ScoringRun:
+    train, test = _train_and_test(gems)
+    return _run(train, test, fit_raw, "Ideal", SCALED_FEATURES, "_z")
 
 
 def run_woe(gems: DataFrame) -> ScoringRun:
-    train, test, train_folds = _split_and_folds(gems)
-    cuts = fit_cuts(train, "is_ideal", PREDICTORS)
-    table = woe_table(train, "is_ideal", cuts).collect()
-    oof = stage(cross_validate(train_folds, lambda rows: fit_woe(rows, cuts, table)), "gems-woe-oof")
-    final = fit_woe(train, cuts, table)
-    scored = stage(final.score(test), "gems-woe-test")
-    new_rows = final.score(test.select("gem_id", *PREDICTORS))
-    return ScoringRun(scored, oof, fold_metrics(oof, "1"), test_metrics(scored, "1"),
-                      roc_curve(scored, "prob_ideal", F.col("is_ideal") == 1), new_rows)
+    train, test = _train_and_test(gems)
+    return _run(train, test, woe_fitter(train), "1", WOE_FEATURES, "")
 
 
 # --------------------------------------------------------------------------
@@ -300,23 +333,25 @@ def gems_logit_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_class(model.transform(gems)).select("gem_id", "prob_ideal", "pred_class")
 
 
-PREDICTION_COLUMNS = ["gem_id", "is_ideal", "prob_ideal", "pred_class"]
-
-
 def gems_logit_raw_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_raw(_gems(spark, data_dir)).test_predictions.select(*PREDICTION_COLUMNS)
+    """Run the raw-feature pipeline, publish all its tables and return the test predictions."""
+    run = run_raw(_gems(spark, data_dir))
+    run.publish(f"{table_root(spark)}/gems_raw")
+    return run.test_predictions
 
 
 def gems_cv_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_raw(_gems(spark, data_dir)).cv_metrics
+    return fold_metrics(out_of_fold(_train_and_test(_gems(spark, data_dir))[0], fit_raw), "Ideal")
 
 
 def gems_oof_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_raw(_gems(spark, data_dir)).oof.select("gem_id", "fold", "is_ideal", "prob_ideal", "pred_class")
+    oof = out_of_fold(_train_and_test(_gems(spark, data_dir))[0], fit_raw)
+    return oof.select("gem_id", "fold", "is_ideal", "prob_ideal", "pred_class")
 
 
 def gems_metrics_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_raw(_gems(spark, data_dir)).test_metrics
+    train, test = _train_and_test(_gems(spark, data_dir))
+    return test_metrics(stage(fit_raw(train).score(test), "gems-test"), "Ideal")
 
 
 def gems_woe_table_fixed_cuts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,11 +373,42 @@ def gems_information_value_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gems_woe_logit_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_woe(_gems(spark, data_dir)).test_predictions.select(*PREDICTION_COLUMNS)
+    """Run the weight-of-evidence pipeline, publish all its tables and return the test predictions."""
+    run = run_woe(_gems(spark, data_dir))
+    run.publish(f"{table_root(spark)}/gems_woe")
+    return run.test_predictions
 
 
 def gems_woe_roc_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_woe(_gems(spark, data_dir)).roc
+    train, test = _train_and_test(_gems(spark, data_dir))
+    scored = stage(woe_fitter(train)(train).score(test), "gems-test")
+    return roc_curve(scored, "prob_ideal", F.col("is_ideal") == 1)
+
+
+def gems_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standardised, balanced gems that the raw-feature model is fitted on."""
+    _, rows = prepare_raw(_train_and_test(_gems(spark, data_dir))[0])
+    return rows.select("gem_id", "is_ideal", *[F.col(z).alias(c) for c, z in zip(RAW_FEATURES, SCALED_FEATURES)])
+
+
+def gems_woe_fitted_bins_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the bins that the weight-of-evidence model fits."""
+    _, table = woe_bins(_train_and_test(_gems(spark, data_dir))[0])
+    return publish(table, f"{table_root(spark)}/gems_woe_bins")
+
+
+def gems_fitted_coefficients_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of both final gem models; all NULL for a model whose classes can be separated perfectly."""
+    train, _ = _train_and_test(_gems(spark, data_dir))
+
+    def terms(name: str, fit, features: list[str], suffix: str) -> DataFrame:
+        try:
+            scorer = fit(train)
+        except SeparationError:
+            scorer = None
+        return fitted_terms(spark, scorer, features, suffix).select(F.lit(name).alias("model"), "*")
+
+    return terms("raw", fit_raw, SCALED_FEATURES, "_z").union(terms("woe", woe_fitter(train), WOE_FEATURES, ""))
 
 
 # --------------------------------------------------------------------------
