@@ -139,3 +139,26 @@ def test_cv_metrics_brute_force(spark, data_dir, fitted):
         assert got[metric].n == len(v) == 10
         assert np.isclose(got[metric].mean, v.mean(), atol=1e-12)
         assert np.isclose(got[metric].std_err, v.std(ddof=1) / np.sqrt(len(v)), atol=1e-12)
+
+
+def test_confusion_counts_every_scored_row(spark, data_dir, fitted):
+    table = {(r.target, r.pred_class): r.n for r in tm.tier_score_confusion_job(spark, data_dir).collect()}
+    assert len(table) == 9 and sum(table.values()) == fitted.rows.count() == fitted.scores.count()
+    for (target,), n in counts(fitted.rows, "target").items():
+        assert sum(v for (t, _), v in table.items() if t == target) == n
+
+
+def test_importance_is_a_share_of_all_gain(spark, data_dir, fitted):
+    found = {r.feature: r.importance for r in tm.tier_model_importance_job(spark, data_dir).collect()}
+    assert set(found) == {*tm.NUMERIC, *fitted.model.dummies}
+    assert min(found.values()) >= 0 and abs(sum(found.values()) - 1) < 1e-9
+
+
+def test_training_table_is_standardised_before_balancing(spark, data_dir, fitted):
+    table = tm.tier_training_table_job(spark, data_dir).toPandas()
+    train = fitted.rows.filter("split = 'train'").toPandas()
+    assert len(table) == tm.downsampled(fitted.rows.filter("split = 'train'")).count()
+    ages = train.qtd_idade.astype(float)
+    known = np.sort(((ages - ages.mean()) / ages.std()).dropna().unique())
+    assert all(np.isclose(known, v).any() for v in table.qtd_idade.dropna())
+    assert table.dummies.map(lambda names: list(names) == sorted(names)).all()

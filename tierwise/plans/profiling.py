@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierwise.functions.columns import matching
 from tierwise.operators.stats import profile, six_numbers
 from tierwise.plans import features as feat
 from tierwise.plans.features import FEATURE_COLUMNS, TierSpec, blended_for, feature_base
@@ -16,7 +17,7 @@ AGE_BIN = 5
 
 def numeric_feature_columns(df: DataFrame) -> list[str]:
     """The numeric columns of a feature table: spend and count blocks, age, tenure."""
-    return [c for c in df.columns if c.startswith(("d0_", "d1_", "d6_")) or c in ("qtd_idade", "tempo_sas")]
+    return matching(df.columns, pattern="^d[016]_|^qtd_idade$|^tempo_sas$")
 
 
 def column_profile(base: DataFrame) -> DataFrame:

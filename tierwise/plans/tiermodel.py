@@ -29,11 +29,12 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.operators.evaluate import confusion, hand_till_auc
@@ -45,6 +46,7 @@ from tierwise.plans.common import CLASSES
 from tierwise.plans.features import FEATURE_COLUMNS, blended_for
 from tierwise.session import stage, table_root
 from tierwise.sources.sinks import publish
+from tierwise.sources.tables import table_path
 
 SPLIT_SEED = 123
 FOLD_SEED = 124
@@ -140,9 +142,12 @@ def prep_stage(std: Standardizer, levels: dict[str, list[str]],
 
 @dataclass
 class TierModel:
-    """A fitted tier model: preparation, assembler and the per-tier tree models."""
+    """A fitted tier model: preparation, assembler and the per-tier tree models.
+
+    ``dummies`` names the 0/1 columns of the categories; a loaded model scores without them."""
 
     pipeline: PipelineModel
+    dummies: list[str] = field(default_factory=list)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Rows with pred_<tier> probabilities and pred_class; needs no target column."""
@@ -166,7 +171,36 @@ def fit_tier_model(train: DataFrame, seed: int = BALANCE_SEED) -> TierModel:
     assembler = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="keep")
     rows = assembler.transform(prep.transform(downsampled(train, seed)))
     trees = fit_one_vs_rest(rows, "_features", LABEL, CLASSES, seed=TREE_SEED)
-    return TierModel(PipelineModel([prep, assembler, *trees]))
+    return TierModel(PipelineModel([prep, assembler, *trees]), [name for name, _ in dummy_columns(levels)])
+
+
+def dummy_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
+    """Name and condition of every 0/1 column; the first level of a category is its base and has none."""
+    return [(f"{c}_{level}", F.col(c) == level) for c, lv in levels.items() for level in lv[1:]]
+
+
+def training_table(train: DataFrame) -> DataFrame:
+    """The standardised, balanced rows that the model learns from, with the names of their 0/1 columns that are 1."""
+    std = Standardizer(NUMERIC).fit(train)
+    columns = dummy_columns({c: learn_levels(train, c) for c in CATEGORIES})
+    names = F.array_sort(F.array_compact(F.array(*[F.when(cond, name) for name, cond in columns]))).cast("array<string>")
+    return std.transform(downsampled(train)).select(ID, LABEL, *NUMERIC, names.alias("dummies"))
+
+
+def importance(spark: SparkSession, model: TierModel, folder: str) -> DataFrame:
+    """Each feature's share of the gain of all splits, read from the trees saved under ``folder``.
+
+    A split's gain counts as often as it divides training rows.  A missing-value indicator counts for its column.
+    """
+    stages = model.pipeline.stages
+    trees = [f"{folder}/stages/{i}_{s.uid}/data" for i, s in enumerate(stages) if isinstance(s, GBTClassificationModel)]
+    plain = [model.dummies[int(c[2:])] if c.startswith("_d") else NUMERIC[int(c[2:])] for c in stages[1].getInputCols()]
+    features = spark.createDataFrame(list(enumerate(plain)), "place int, feature string")
+    splits = (spark.read.parquet(*trees).select("nodeData.*").filter("leftChild >= 0")
+              .groupBy(F.col("split.featureIndex").alias("place")).agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain")))
+    gains = features.join(splits, "place", "left").groupBy("feature").agg(F.sum(F.coalesce("gain", F.lit(0.0))).alias("gain"))
+    share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy()))
+    return gains.select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
 
 
 def cross_validate(train_folds: DataFrame) -> DataFrame:
@@ -197,32 +231,43 @@ class TierRun:
     train_folds: DataFrame
     oof: DataFrame
     model: TierModel
+    scored: DataFrame
     scores: DataFrame
     model_folder: str
     scores_table: str
 
 
 def run(spark: SparkSession, base: DataFrame, out_root: str | None = None) -> TierRun:
-    """Split, cross-validate, fit on all training rows, score every row,
-    publish the score table and save the model under ``out_root``."""
-    root = (out_root or f"{table_root(spark)}/tier-model-{uuid.uuid4().hex[:12]}").rstrip("/")
+    """Split, cross-validate, fit on all training rows, score every row, and under ``out_root`` save the
+    model in a folder of its own and publish the scores, which replace those of the run before."""
+    root = (out_root or f"{table_root(spark)}/tier_model").rstrip("/")
+    folder = f"{root}/model-{uuid.uuid4().hex[:12]}"
     rows = stage(split_rows(base), "tier-split")
     train = rows.filter(F.col("split") == "train")
     train_folds = stage(fold_rows(train), "tier-folds")
     oof = stage(cross_validate(train_folds), "tier-oof")
     model = fit_tier_model(train)
-    model.save(f"{root}/model")
-    scores = publish(model.score(base).select(*SCORE_COLUMNS), f"{root}/scores")
-    return TierRun(rows, train_folds, oof, model, scores, f"{root}/model", f"{root}/scores")
+    model.save(folder)
+    scored = stage(model.score(rows).select(LABEL, *SCORE_COLUMNS), "tier-scores")
+    scores = publish(scored.drop(LABEL), f"{root}/scores")
+    return TierRun(rows, train_folds, oof, model, scored, scores, folder, f"{root}/scores")
 
 
-_RUNS: dict[tuple[str, str], TierRun] = {}
+_RUNS: dict[tuple, TierRun] = {}
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the input tables does; reads no file's content."""
+    files = [spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, name))
+             .select("path", "length", "modificationTime") for name in ("claim_items", "encounters", "enrollment")]
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files[0].union(files[1]).union(files[2]).agg(F.count(F.lit(1)), F.sum(mark)).first())
 
 
 def run_for(spark: SparkSession, data_dir: str) -> TierRun:
-    """The run over ``data_dir``, made once per application and reused by the
-    jobs below (they all read the same fitted model and tables)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The run over ``data_dir``, made once per application for unchanged input and
+    reused by the jobs below (they all read the same fitted model and tables)."""
+    key = (spark.sparkContext.applicationId, data_dir, input_state(spark, data_dir))
     if key not in _RUNS:
         _RUNS[key] = run(spark, blended_for(spark, data_dir))
     return _RUNS[key]
@@ -297,3 +342,18 @@ def confident_medium_counts_job(spark: SparkSession, data_dir: str) -> DataFrame
 def medium_prediction_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     medium = run_for(spark, data_dir).oof.filter(F.col("pred_class") == "medio_risco")
     return six_numbers(medium, PROB_COLUMNS, with_nulls=False)
+
+
+def tier_score_confusion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted tier over all scored rows, training rows included."""
+    return confusion(run_for(spark, data_dir).scored, LABEL, "pred_class", CLASSES)
+
+
+def tier_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = stage(split_rows(blended_for(spark, data_dir)), "tier-split")
+    return publish(training_table(rows.filter(F.col("split") == "train")), f"{table_root(spark)}/tier_training_table")
+
+
+def tier_model_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = run_for(spark, data_dir)
+    return importance(spark, fitted.model, fitted.model_folder)
