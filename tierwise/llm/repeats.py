@@ -6,8 +6,9 @@ have an equal neighbour are sorted:
 
 1. Every string of ``LENGTH`` bytes has an anchor, the run of ``ANCHOR`` bytes in it with the smallest hash.  Equal strings
    have equal anchors, and neighbouring strings mostly share theirs.  Anchors that occur once are done.
-2. The other anchors' surroundings are range-partitioned by the anchor's leading bytes at sampled splitters,
-   so equal anchors meet in one bucket and no match crosses two buckets.
+2. Equal surroundings of the other anchors become one row that is known to repeat, so a phrase that fills
+   whole texts costs no more than once.  The rows are range-partitioned by the anchor's leading bytes at sampled
+   splitters: equal anchors meet in one bucket and no match crosses two buckets.
 3. Each bucket sorts the suffixes around its anchors word by word: after every 8 bytes only groups that are
    still tied and not yet proven equal are sorted further.
 
@@ -129,7 +130,7 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _repeated_spans(surroundings: DataFrame) -> DataFrame:
-    """(text_id, start, end) of repeated bytes, from rows sorted by their anchors' leading bytes."""
+    """(text_id, start, end) of repeated bytes, from different surroundings sorted by their anchors' leading bytes."""
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         block = table["bytes"].combine_chunks()
@@ -139,13 +140,13 @@ def _repeated_spans(surroundings: DataFrame) -> DataFrame:
         row = np.repeat(np.arange(len(count)), count)
         inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
         hit = repeated_starts(data, (offsets[:-1] - offsets[0])[row] + inside)
-        hit &= ~table["known"].to_numpy()[row]
-        row, start = row[hit], (table["place"].to_numpy()[row] + inside)[hit]
+        hit |= table["repeated"].to_numpy()[row]
+        row, start = row[hit], inside[hit]
         new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][: len(row)]
         first = np.flatnonzero(new)
         last = np.r_[first[1:], len(row)][: len(first)] - 1
-        return pa.RecordBatch.from_arrays([pa.array(table["text_id"].to_numpy()[row[first]]), pa.array(start[first]),
-                                           pa.array(start[last] + LENGTH)], ["text_id", "start", "end"])
+        return pa.RecordBatch.from_arrays([pa.array(table["block"].to_numpy()[row[first]]), pa.array(start[first]),
+                                           pa.array(start[last] + LENGTH)], ["block", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
@@ -153,7 +154,7 @@ def _repeated_spans(surroundings: DataFrame) -> DataFrame:
         for batch in batches:
             lead = batch.column(0)
             at = 0
-            sizes = np.cumsum(pa.compute.binary_length(batch.column(5)).to_numpy())
+            sizes = np.cumsum(pa.compute.binary_length(batch.column(4)).to_numpy())
             if waiting and size >= BUCKET_BYTES and len(batch) and waiting[-1].column(0)[-1] != lead[0]:
                 yield settle(waiting)
                 waiting, size = [], 0
@@ -170,8 +171,14 @@ def _repeated_spans(surroundings: DataFrame) -> DataFrame:
         if waiting:
             yield settle(waiting)
 
-    sorted_rows = surroundings.repartitionByRange("lead").sortWithinPartitions("lead")
-    return sorted_rows.mapInArrow(run, "text_id long, start long, end long")
+    surroundings = stage(surroundings.withColumn("block", F.xxhash64("bytes")), "surroundings")
+    blocks = surroundings.groupBy("block").agg(
+        F.first("lead").alias("lead"), F.first("strings").alias("strings"), F.first("bytes").alias("bytes"),
+        (F.count(F.lit(1)) > 1).alias("repeated")).select("lead", "block", "repeated", "strings", "bytes")
+    found = blocks.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
+        run, "block long, start long, end long")
+    return (surroundings.filter("not known").select("block", "text_id", "place").join(found, "block")
+            .select("text_id", (F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end")))
 
 
 def find_repeats(documents: DataFrame) -> DataFrame:
