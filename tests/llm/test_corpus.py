@@ -161,7 +161,7 @@ def test_token_files_read_back(spark, docs, nothing, tmp_path):
     assert tokenfile.write_token_files(nothing, f"file:{tmp_path}/none", path, 2).count() == 0
 
 
-def test_repeats_match_brute_force(docs, nothing):
+def check_repeats(docs):
     bodies = [(r.text or "").encode() for r in docs.collect()]
     seen = {}
     for body in bodies:
@@ -171,11 +171,23 @@ def test_repeats_match_brute_force(docs, nothing):
         body = (r.text or "").encode()
         expected = {j for i in range(len(body) - 199) if seen[body[i: i + 200]] > 1 for j in range(i, i + 200)}
         assert {i for a, b in r.repeats for i in range(a, b)} == expected
+
+
+def test_repeats_match_brute_force(docs, nothing):
+    check_repeats(docs)
     left = {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()}
     assert left[3] == "" and left[0] is None and left[6] == LONG
     assert repeats.find_repeats(nothing).count() == 0
 
 
+def test_phrases_that_fill_texts_repeat(spark):
+    # Made up: one phrase over and over, alone and between other words, and one run of a single character.
+    phrase, shared = "so it goes on. ", " ".join(prose(40, 70))
+    texts = [phrase * 60, phrase * 61, *(" ".join([*prose(s, 20), phrase * (s - 35), shared, *prose(s + 50, 20)])
+                                         for s in range(41, 60)), "z" * 450, phrase * 13 + "once"]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
 def test_fuzzy_lines_keep_the_first(spark, nothing):
     line = " ".join(prose(5, 30))
     rows = [(1, f"{line}\n\nown words only"), (2, f"{line} more\n\nother things"), (3, f"{line}\n{line}"), (3, f"{line}\n{line}"),
