@@ -198,6 +198,28 @@ def test_fuzzy_lines_keep_the_first(spark, nothing):
     assert linededup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_fuzzy_lines_compare_every_character(spark):
+    # Made up: lines without spaces, of which some have a character put in or changed, and lines shorter than a shingle.
+    pick = random.Random(7)
+    lines = ["tiny", "tiny", "tiny."]
+    for n in range(40):
+        line = "".join(pick.choice("abcdefgh/,é文") for _ in range(120))
+        at = pick.randrange(120)
+        lines += [line, f"{line[:at]}#{line[at + n % 2:]}"]
+
+    def shingles(line):
+        return {line[i: i + 8] for i in range(max(1, len(line) - 7))}
+
+    kept = []
+    for line in lines:
+        own = shingles(line)
+        if all(len(own & shingles(k)) < 0.8 * len(own | shingles(k)) for k in kept):
+            kept.append(line)
+    assert len(kept) == 42
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert [r.text for r in linededup.drop_repeated_lines(table).orderBy("doc_id").collect() if r.text] == kept
+
+
 def test_near_duplicates_share_a_class(docs, nothing):
     rows = neardup.mark_near_duplicates(docs).collect()
     classes = {r.doc_id: r.class_id for r in rows}

@@ -1,9 +1,8 @@
 """Fuzzy line deduplication: of all lines that say nearly the same, the first one stays.
 
-A line's shingles are the eight characters from the start of each of its words, from every eighth character of a
-longer word, and from every character of a script without spaces.  Two lines are linked when the
-Jaccard similarity of their shingle sets is 0.8 or more, and lines joined by a chain of links form a
-class.  Candidates share one of eight bands of three MinHash values, which finds 997 of
+A line's shingles are the eight characters from each of its characters on; a shorter line is one shingle.  Two lines
+are linked when the Jaccard similarity of their shingle sets is 0.8 or more, and lines joined by a chain of links form
+a class.  Candidates share one of eight bands of three MinHash values, which finds 997 of
 1,000 pairs at 0.8.  Each line is compared with the first line of its buckets, then, in buckets that still hold several
 classes, with up to three more of their lines; what is left there is compared pair by pair across classes.  Everything
 is DataFrame functions.
@@ -26,10 +25,8 @@ PIVOTS = 3
 
 
 def shingle_texts(line: Column) -> Column:
-    """The characters from each shingle's start on, repeats included."""
-    own = "\u0e00-\u0eff\u2e80-\uffef"  # Thai, Lao and East Asian characters, which no spaces part
-    pattern = f"(?s)(?=([^ ].{{{WIDTH - 1}}}))(?:[{own}]|[^ {own}]{{1,{WIDTH}}}) *"
-    return F.regexp_extract_all(F.concat(line, F.lit(" " * WIDTH)), F.lit(pattern), F.lit(1))
+    """The line's shingles in order, repeats included."""
+    return F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{WIDTH}}}|\A.{{1,{WIDTH - 1}}}\z))."), F.lit(1))
 
 
 def line_shingles(line: Column) -> Column:
@@ -51,12 +48,13 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     return least.select("line_id", F.explode(F.array(*bands)).alias("bucket"))
 
 
-def similar(a: str, b: str, threshold: float) -> Column:
-    """Whether two shingle sets reach the threshold."""
-    both = F.size(F.array_intersect(a, b))
+def similar(a: Column, b: Column, size_a: Column, size_b: Column, threshold: float) -> Column:
+    """Whether two shingle sets of the given sizes reach the threshold."""
     # Sets of very different sizes need no look at their members.
-    possible = F.least(F.size(a), F.size(b)) >= F.lit(threshold) * F.greatest(F.size(a), F.size(b))
-    return possible & (both >= F.lit(threshold) * (F.size(a) + F.size(b) - both))
+    possible = F.least(size_a, size_b) >= F.lit(threshold) * F.greatest(size_a, size_b)
+    # As the only element of an array, the count is worked out once.
+    return possible & F.exists(F.array(F.size(F.array_intersect(a, b))),
+                               lambda both: both >= F.lit(threshold) * (size_a + size_b - both))
 
 
 def line_classes(lines: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -69,38 +67,39 @@ def line_classes(lines: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     members = stage(members.join(shared, "bucket"), "shared-buckets")
 
     nodes = members.select("line_id").distinct()
-    sets = stage(lines.join(nodes, "line_id", "left_semi")
-                 .select("line_id", line_shingles(F.col("line")).alias("shingles")), "line-sets")
+    # The shingles of a line take many times its own bytes, so they are made again where lines are compared.
+    texts = stage(lines.join(nodes, "line_id", "left_semi")
+                  .select("line_id", "line", F.size(line_shingles(F.col("line"))).alias("size")), "line-texts")
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("line_id").alias(name), F.col("shingles").alias(f"set_{name}"))
+    def alike(pairs: DataFrame) -> DataFrame:
+        for name in ("a", "b"):
+            pairs = pairs.join(texts.toDF(name, f"line_{name}", f"size_{name}"), name)
+        return pairs.filter(similar(line_shingles(F.col("line_a")), line_shingles(F.col("line_b")),
+                                    F.col("size_a"), F.col("size_b"), threshold))
 
     first = members.filter("line_id <> first").select(F.col("first").alias("a"), F.col("line_id").alias("b")).distinct()
-    links = first.join(side("a"), "a").join(side("b"), "b").filter(similar("set_a", "set_b", threshold))
-    classes = components(links.select("a", "b"))
+    classes = components(alike(first).select("a", "b"))
     classes = stage(nodes.join(classes, nodes.line_id == classes.node, "left")
                     .select(F.col("line_id").alias("node"), F.coalesce("root", "line_id").alias("root")), "line-classes")
     rest = members.join(classes, members.line_id == classes.node).select("bucket", "line_id", "root")
     rest = stage(_mixed(rest), "mixed-line-buckets")
-    sets = stage(sets.join(rest.select("line_id").distinct(), "line_id", "left_semi"), "mixed-line-sets")
+    texts = stage(texts.join(rest.select("line_id").distinct(), "line_id", "left_semi"), "mixed-line-texts")
     for turn in range(PIVOTS):
         pivot = rest.groupBy("bucket").agg(
             F.min(F.struct(F.xxhash64(F.lit(turn), "line_id"), "line_id", "root")).alias("pivot"))
         pairs = (rest.join(pivot, "bucket").filter("root <> pivot.root")
                  .select(F.col("pivot.line_id").alias("a"), F.col("line_id").alias("b"),
                          F.col("pivot.root").alias("root_a"), F.col("root").alias("root_b")).distinct())
-        joined = _joined_roots(pairs.join(side("a"), "a").join(side("b"), "b")
-                               .filter(similar("set_a", "set_b", threshold)))
+        joined = _joined_roots(alike(pairs))
         if joined.isEmpty():
             break
         classes, rest = _renamed(classes, joined), stage(_mixed(_renamed(rest, joined)), "mixed-line-buckets")
 
-    rest = stage(rest.join(side("a"), F.col("line_id") == F.col("a"))
-                 .select("bucket", "a", F.col("root").alias("root_a"), "set_a"), "last-line-buckets")
-    other = rest.toDF("same", "b", "root_b", "set_b")
+    rest = rest.select("bucket", F.col("line_id").alias("a"), F.col("root").alias("root_a"))
+    other = rest.toDF("same", "b", "root_b")
     across = rest.join(other, (F.col("bucket") == F.col("same")) & (F.col("a") < F.col("b"))
-                       & (F.col("root_a") != F.col("root_b")) & similar("set_a", "set_b", threshold))
-    return stage(_renamed(classes, _joined_roots(across)), "line-classes")
+                       & (F.col("root_a") != F.col("root_b"))).select("a", "b", "root_a", "root_b").distinct()
+    return stage(_renamed(classes, _joined_roots(alike(across))), "line-classes")
 
 
 def _mixed(rest: DataFrame) -> DataFrame:
