@@ -240,6 +240,18 @@ def test_main_text(page, text):
     assert pagetext.main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<html><head><title>T</title><meta charset=utf-8><body>{}", "<head><title>T</title>{}",
+    "<body><form action='/'><input name=q>{}</form>", "<div class='content has-sidebar'>{}<div class='sidebar'>Side</div></div>",
+    "<div class='has-sidebar'><div class='post category-social'>{}</div><div id='comments'><p>" + "Reader. " * 40 + "</div></div>",
+    "{}<form><label>Your mail</label></form><div class='left-sidebar'>Side</div><div class='comments-area'>" + "Reader. " * 40 + "</div>",
+])
+def test_text_stays_in_marked_parts_that_hold_the_article(page):
+    text = "Some words of the article, and then some more of them."
+    for tag in ("article", "div"):
+        assert pagetext.main_text(page.format(f"<{tag}><p>{text}</p><p>{text}</p></{tag}>")) == f"{text}\n\n{text}"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>Hi", "old"), (1, "u", "<p>Hi", "old"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")

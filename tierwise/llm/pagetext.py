@@ -2,7 +2,8 @@
 
 A page is parsed into a tree (missing end tags are forgiven).  Parts that never belong to
 an article (menus, headers, footers, sidebars, forms, scripts, adverts, notices, reader
-comments) are cut.  Every node gets a density: its characters for each tag below it,
+comments) are cut.  A form, or a part that only its class, id or role marks, stays when the page's article
+or most of the text is in it.  Every node gets a density: its characters for each tag below it,
 lowered by the share of characters and tags that are links (other formatting inside a line is no tag here).  The node whose
 blocks' densities sum highest is the article's root; the smallest density on the path
 from the body down to it is the threshold that a neighbour of the root needs to be
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
           "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var"}
-CUT = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "form", "button", "select",
+CUT = {"head", "script", "style", "noscript", "template", "nav", "header", "footer", "aside", "button", "select",
        "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu", "title"}
 # Words in a class, id or role that mark such a part whatever its tag.
 CUT_NAME = re.compile(
@@ -32,15 +33,29 @@ CUT_NAME = re.compile(
 # An open element of these ends when one of the listed tags begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
           "th": {"td", "th", "tr"}, "option": {"option"}}
+# What may stand in a head; anything else begins the body.
+HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
 SPACE = re.compile(r"\s+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "cut")
+    __slots__ = ("tag", "parent", "parts", "cut", "section", "linked")
 
     def __init__(self, tag: str, parent: Node | None, cut: bool):
         self.tag, self.parent, self.cut = tag, parent, cut
         self.parts: list[Node | str] = []
+        self.section: Section = parent.section if parent else Section(None, False)
+        self.linked: bool = tag == "a" or parent is not None and parent.linked
+
+
+class Section:
+    """What stands in a form or marked part, but in no further one inside it; the page itself is the outermost."""
+
+    __slots__ = ("outer", "named", "chars", "article", "cut")
+
+    def __init__(self, outer: Section | None, named: bool):
+        self.outer, self.named = outer, named
+        self.chars, self.article, self.cut = 0, False, outer is not None
 
 
 class Tree(HTMLParser):
@@ -49,12 +64,18 @@ class Tree(HTMLParser):
     def __init__(self, page: str):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None, False)
+        self.sections: list[Section] = []
         self.feed(page)
         self.close()
+        self._cut_sections()
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self._end_head()
         if tag in ("html", "body"):
             return
+        if self.at.tag == "head" and tag not in HEAD:
+            self._end_head()
         if tag == "head" or tag in VOID:
             if tag != "head":
                 self.at.parts.append(Node(tag, self.at, self.at.cut))
@@ -63,10 +84,47 @@ class Tree(HTMLParser):
             self._end_paragraph(tag)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         hidden = any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, self.at, self.at.cut or tag in CUT or hidden or bool(names and CUT_NAME.search(names)))
+        node = Node(tag, self.at, self.at.cut or tag in CUT or hidden)
+        if not node.cut and (tag == "form" or names and CUT_NAME.search(names)):
+            # "sidebar-left" names a sidebar, "has-sidebar" only something that has one.
+            node.section = Section(node.section, any(CUT_NAME.match(name) for name in names.split()))
+            self.sections.append(node.section)
+        if tag in ("article", "main") and not node.cut:
+            node.section.article = True
         self.at.parts.append(node)
         self.at = node
 
+    def _end_head(self) -> None:
+        node = self.at
+        while node is not None and node.tag != "head":
+            node = node.parent
+        if node is not None:
+            self.at = node.parent
+
+    def _cut_sections(self) -> None:
+        """Cuts forms and marked parts, but for those that hold the article or most of the text outside links."""
+        page = self.root.section
+        for named in (False, True):
+            for section in reversed(self.sections):  # inner ones first
+                if section.named != named:
+                    continue
+                rest, outer = 0, section.outer
+                while outer is not None:
+                    rest, outer = rest + outer.chars, outer.outer
+                article = section.article and not page.article
+                # A part named for what is cut has to hold nearly all of the text, or the article and most of it.
+                needed = rest * (named if article else 9 if named else 1)
+                if section.chars > needed:
+                    section.cut = False
+                    section.outer.chars += section.chars
+                    section.outer.article |= section.article and section.outer is not page
+                    section.chars = 0
+        stack = [self.root]
+        while stack:
+            node = stack.pop()
+            node.cut = node.cut or node.section.cut or node.parent is not None and node.parent.cut
+            stack.extend(p for p in node.parts if isinstance(p, Node))
+
     def _end_paragraph(self, tag: str) -> None:
         """A new block ends an open paragraph, with the inline tags left open in it."""
         node = self.at
@@ -87,8 +145,12 @@ class Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self._end_head()
         if not self.at.cut:
             self.at.parts.append(data)
+            if not self.at.linked:
+                self.at.section.chars += len(data.strip())
 
 
 def _measure(root: Node) -> dict[Node, tuple[int, int, int, int]]:
