@@ -252,6 +252,16 @@ def test_text_stays_in_marked_parts_that_hold_the_article(page):
         assert pagetext.main_text(page.format(f"<{tag}><p>{text}</p><p>{text}</p></{tag}>")) == f"{text}\n\n{text}"
 
 
+@pytest.mark.parametrize("page", ["<article>{}</article>", "<main><div>{}</div></main>",
+                                  "<div><ul><li><a href='/'>Home of the site</a></ul><div>{}</div></div>"])
+def test_headings_and_all_sections_belong_to_the_article(page):
+    words = [f"Paragraph {i} " + "of the text " * 15 + "ends." for i in range(9)]
+    first, second = ("".join(f"<p>{w}</p>" for w in part) for part in (words[:5], words[5:]))
+    html = (f"<h1>Title</h1><section><h2>One</h2><div>{first}</div></section>"
+            f"<section><h2>Two</h2><div>{second}</div></section>")
+    assert pagetext.main_text(page.format(html)).split("\n\n") == ["Title", "One", *words[:5], "Two", *words[5:]]
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>Hi", "old"), (1, "u", "<p>Hi", "old"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")

@@ -5,9 +5,8 @@ an article (menus, headers, footers, sidebars, forms, scripts, adverts, notices,
 comments) are cut.  A form, or a part that only its class, id or role marks, stays when the page's article
 or most of the text is in it.  Every node gets a density: its characters for each tag below it,
 lowered by the share of characters and tags that are links (other formatting inside a line is no tag here).  The node whose
-blocks' densities sum highest is the article's root; the smallest density on the path
-from the body down to it is the threshold that a neighbour of the root needs to be
-taken as a further part of the same article.
+blocks' densities sum highest is the heart of the text.  The article is the article or main element around it, with all
+its headings and sections; a page without one gives its whole body but for parts that are mostly links.
 """
 
 from __future__ import annotations
@@ -203,13 +202,17 @@ def main_text(page: str | None) -> str:
     while node is not None:
         path.append(node)
         node = node.parent
-    threshold = min(density[n] for n in path)
-    if best.parent is not None and best.tag not in ("article", "main"):
-        # A root among equals: neighbours as dense as the path belong to the same article.
-        siblings = [p for p in best.parent.parts if isinstance(p, Node) and density[p] >= threshold and density[p] > 0]
-        if len(siblings) > 1:
-            best = best.parent
-    return "\n\n".join(_blocks(best))
+    for tag in ("article", "main"):
+        for node in reversed(path):
+            if node.tag == tag:
+                return "\n\n".join(_blocks(node))
+    around = set(path)
+    for node in path[1:]:
+        for part in node.parts:
+            if isinstance(part, Node) and part not in around and part.tag not in INLINE:
+                chars, _, link_chars, _ = sizes[part]
+                part.cut = part.cut or 2 * link_chars > chars
+    return "\n\n".join(_blocks(body))
 
 
 def _blocks(root: Node) -> list[str]:
