@@ -188,6 +188,19 @@ def test_phrases_that_fill_texts_repeat(spark):
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
 
 
+def test_common_passages_are_not_sorted_in_one_bucket(spark, monkeypatch):
+    # Made up: one passage in many texts, each with other words around it.
+    shared = " ".join(prose(40, 90))
+    texts = [" ".join([*prose(s, 50), shared, *prose(s + 500, 50)]) for s in range(100, 160)]
+    table = spark.createDataFrame(list(enumerate([*texts, "so it goes on. " * 40, *TEXTS[3:8]])), "doc_id long, text string")
+    monkeypatch.setattr(repeats, "LEAD_BYTES", 5000)
+    counted = []
+    count = repeats._counted_spans
+    monkeypatch.setattr(repeats, "_counted_spans", lambda blocks: counted.append(blocks.count()) or count(blocks))
+    check_repeats(table)
+    assert counted[0] > 60
+
+
 def test_fuzzy_lines_keep_the_first(spark, nothing):
     line = " ".join(prose(5, 30))
     rows = [(1, f"{line}\n\nown words only"), (2, f"{line} more\n\nother things"), (3, f"{line}\n{line}"), (3, f"{line}\n{line}"),

@@ -11,6 +11,8 @@ have an equal neighbour are sorted:
    splitters: equal anchors meet in one bucket and no match crosses two buckets.
 3. Each bucket sorts the suffixes around its anchors word by word: after every 8 bytes only groups that are
    still tied and not yet proven equal are sorted further.
+4. Leading bytes with more than ``LEAD_BYTES`` around them do not fit one bucket.  Their strings are counted by hash
+   instead, each on its own, so a passage in very many texts is spread over all tasks.
 
 Copies of a whole text are one text that is known to occur twice: it is sorted once, however many copies there are.
 Texts go by a 64-bit hash.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.decontaminate import unite
@@ -35,6 +37,7 @@ LENGTH = 200
 ANCHOR = 64
 LEAD = 16
 BUCKET_BYTES = 1_000_000
+LEAD_BYTES = 8_000_000
 
 
 def anchors_of(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -129,17 +132,44 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return repeated
 
 
+def _string_starts(block: pa.Array, count: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all surroundings; row, place in the row and place in the bytes of each string that starts there."""
+    offsets = np.frombuffer(block.buffers()[1], np.int32)[block.offset: block.offset + len(block) + 1].astype(np.int64)
+    data = np.frombuffer(block.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
+    row = np.repeat(np.arange(len(count)), count)
+    inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+    return data, row, inside, (offsets[:-1] - offsets[0])[row] + inside
+
+
+def _counted_spans(blocks: DataFrame) -> DataFrame:
+    """(block, start, end) of repeated bytes, from counts of the strings' hashes."""
+    def run(batches):
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                data, row, inside, start = _string_starts(part.column(3), part.column(2).to_numpy().astype(np.int64))
+                whole = range_hash(prefix_hash(data), start, start + LENGTH)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)), pa.array(inside),
+                     pa.array(whole.view(np.int64))], ["block", "repeated", "start", "string"])
+
+    strings = blocks.select("block", "repeated", "strings", "bytes").mapInArrow(
+        run, "block long, repeated boolean, start long, string long")
+    again = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    hits = strings.join(again, "string", "left").filter("repeated or n is not null")
+    # Starts that follow each other make one span; a block has no more of them than a string has places for its anchor.
+    run_of = F.col("start") - F.row_number().over(Window.partitionBy("block").orderBy("start"))
+    return hits.select("block", "start", run_of.alias("run")).groupBy("block", "run").agg(
+        F.min("start").alias("start"), (F.max("start") + LENGTH).alias("end")).drop("run")
+
+
 def _repeated_spans(surroundings: DataFrame) -> DataFrame:
     """(text_id, start, end) of repeated bytes, from different surroundings sorted by their anchors' leading bytes."""
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
         block = table["bytes"].combine_chunks()
-        offsets = np.frombuffer(block.buffers()[1], np.int32)[block.offset: block.offset + len(block) + 1].astype(np.int64)
-        data = np.frombuffer(block.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
-        count = table["strings"].to_numpy().astype(np.int64)
-        row = np.repeat(np.arange(len(count)), count)
-        inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-        hit = repeated_starts(data, (offsets[:-1] - offsets[0])[row] + inside)
+        data, row, inside, starts = _string_starts(block, table["strings"].to_numpy().astype(np.int64))
+        hit = repeated_starts(data, starts)
         hit |= table["repeated"].to_numpy()[row]
         row, start = row[hit], inside[hit]
         new = np.r_[True, (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)][: len(row)]
@@ -172,11 +202,20 @@ def _repeated_spans(surroundings: DataFrame) -> DataFrame:
             yield settle(waiting)
 
     surroundings = stage(surroundings.withColumn("block", F.xxhash64("bytes")), "surroundings")
-    blocks = surroundings.groupBy("block").agg(
-        F.first("lead").alias("lead"), F.first("strings").alias("strings"), F.first("bytes").alias("bytes"),
-        (F.count(F.lit(1)) > 1).alias("repeated")).select("lead", "block", "repeated", "strings", "bytes")
+    common = stage(surroundings.groupBy("lead").agg(F.sum(F.col("strings") + LENGTH - 1).alias("size"))
+                   .filter(F.col("size") > LEAD_BYTES).select("lead"), "common-leads")
+
+    def different(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("block").agg(
+            F.first("lead").alias("lead"), F.first("strings").alias("strings"), F.first("bytes").alias("bytes"),
+            (F.count(F.lit(1)) > 1).alias("repeated")).select("lead", "block", "repeated", "strings", "bytes")
+
+    some = not common.isEmpty()
+    blocks = different(surroundings.join(common, "lead", "left_anti") if some else surroundings)
     found = blocks.repartitionByRange("lead").sortWithinPartitions("lead").mapInArrow(
         run, "block long, start long, end long")
+    if some:
+        found = found.union(_counted_spans(different(surroundings.join(common, "lead", "left_semi"))))
     return (surroundings.filter("not known").select("block", "text_id", "place").join(found, "block")
             .select("text_id", (F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end")))
 
