@@ -143,6 +143,13 @@ def test_benchmark_passages_are_found(spark, docs, nothing, block_bytes):
     assert decontaminate.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_benchmark_items_without_an_id_are_searched(spark, docs):
+    benchmark = spark.createDataFrame([(None, " ".join(BASE[30:45])), ("b", None)], "item_id string, text string")
+    found = {r.doc_id: r for r in decontaminate.find_overlaps(docs, benchmark).collect()}
+    assert (found[3].hit_spans, found[3].hit_items, found[6].hit_spans) == ([[30, 45]], [], [])
+    assert not {3, 4, 5, 8} & {r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()}
+
+
 def test_token_files_read_back(spark, docs, nothing, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)

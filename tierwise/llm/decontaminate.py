@@ -31,7 +31,7 @@ BLOCK_BYTES = 32_000_000
 class Windows:
     """The distinct windows of one block of benchmark texts, as word numbers."""
 
-    def __init__(self, items: list[tuple[str, str]], window: int):
+    def __init__(self, items: list[tuple[str | None, str]], window: int):
         words = words_of(next(texts_of(pa.array([t for _, t in items]), 1 << 40)))
         self.vocabulary, number = np.unique(words.hash, return_inverse=True)
         number = number + 1
@@ -41,7 +41,7 @@ class Windows:
             own = number[words.text == i]
             pairs.append(_pair(own[:-1], own[1:]))
             for at in range(max(1, len(own) - window + 1) if len(own) else 0):
-                rows.setdefault(tuple(own[at: at + window].tolist()), set()).add(item_id)
+                rows.setdefault(tuple(own[at: at + window].tolist()), set()).update([] if item_id is None else [item_id])
         self.pairs = np.unique(np.concatenate(pairs))
         self.items = [sorted(v) for v in rows.values()]
         self.length = np.array([len(r) for r in rows], np.int64)
@@ -107,8 +107,9 @@ def _search(texts: Texts, windows: Windows) -> tuple[np.ndarray, dict[int, list]
     return count, spans, items
 
 
-def _blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    rows = benchmark.select(F.col(item).cast("string"), F.col(text).cast("string")).dropna()
+def _blocks(benchmark: DataFrame, item: str, text: str, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
+    rows = benchmark.select(F.col(item).cast("string").alias("item"), F.col(text).cast("string").alias("text")).dropna(
+        subset=["text"])
     block, size = [], 0
     for item_id, body in rows.toLocalIterator():
         block.append((item_id, body))
@@ -126,8 +127,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     benchmark windows) and ``hit_items`` (sorted ids of the items with occurring windows).
 
     Rows stay as they are, repeated ones too.  A null or empty text has no words and no
-    hits; null item ids or texts and items without words match nothing; with an empty
-    benchmark nothing is hit.  The three new columns replace documents' columns of these names.
+    hits; null item texts and items without words match nothing; an item without an id has spans
+    but no place in ``hit_items``; with an empty benchmark nothing is hit.  The three new columns replace documents' columns of these names.
     """
     spark = documents.sparkSession
     out = documents.drop("n_words", "hit_spans", "hit_items").withColumns({
@@ -181,4 +182,4 @@ def hit_words(spans: str = "hit_spans") -> Column:
 def remove_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Only the documents that hold no benchmark window, with their own columns."""
     found = find_overlaps(documents, benchmark)
-    return found.filter(F.size("hit_items") == 0).select(*documents.columns)
+    return found.filter(F.size("hit_spans") == 0).select(*documents.columns)
