@@ -162,3 +162,19 @@ def test_training_table_is_standardised_before_balancing(spark, data_dir, fitted
     known = np.sort(((ages - ages.mean()) / ages.std()).dropna().unique())
     assert all(np.isclose(known, v).any() for v in table.qtd_idade.dropna())
     assert table.dummies.map(lambda names: list(names) == sorted(names)).all()
+
+
+def test_models_learn_from_the_balanced_rows_of_the_other_folds(fitted):
+    learners = tm.downsampled_without(fitted.train_folds, "target", "fold", tm.FOLDS, tm.FINGERPRINT, tm.UNDER_RATIO,
+                                      tm.BALANCE_SEED)
+    assert learners.count() == fitted.train_folds.count()
+    for model in (0, 6, tm.FOLDS):
+        own = learners.filter(F.getbit("learns", F.lit(model)) == 1)
+        expected = tm.downsampled(fitted.train_folds.filter(F.col("fold") != model + 1))
+        assert sorted(map(tuple, own.select("_fp1", "_fp2").collect())) == sorted(map(tuple, expected.select("_fp1", "_fp2").collect()))
+
+
+def test_scores_are_published_anew_on_every_call(spark, data_dir, fitted):
+    other = fitted.scores.limit(1)
+    tm.publish(other, fitted.scores_table)
+    assert tm.tier_score_publish_job(spark, data_dir).count() == fitted.scores.count() > 1

@@ -1,12 +1,4 @@
-"""Model fitting on Spark ML: unpenalised logistic regression with its
-coefficient table, and a multiclass boosted-tree classifier with class
-probabilities.
-
-Spark's ``GBTClassifier`` is binary only and ``OneVsRest`` yields no
-probabilities, so the multiclass model fits one binary boosted-tree model
-per class (class vs rest, each a distributed Spark ML fit) and normalises the
-per-class probabilities to sum to one; the predicted class is the largest.
-"""
+"""Unpenalised logistic regression on Spark ML, with its coefficient table."""
 
 from __future__ import annotations
 
@@ -14,9 +6,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,39 +78,3 @@ def coefficient_table(model: PipelineModel, features: Sequence[str]) -> list[tup
         p = math.erfc(abs(z) / math.sqrt(2.0)) if err else float("nan")
         rows[term] = (float(est), float(err), float(z), float(p))
     return [(term, *rows.get(term, [None] * 4)) for term in [INTERCEPT, *features]]
-
-
-def fit_one_vs_rest(assembled: DataFrame, features_col: str, label: str, classes: Sequence[str],
-                    max_depth: int = 6, max_iter: int = 15, step: float = 0.3, seed: int = 7) -> list:
-    """Fit one binary boosted-tree model per class on already assembled rows.
-
-    Every model writes its own probability column ``_p_<class>``, so the
-    models can be chained as stages of one ``PipelineModel`` and applied to
-    rows without a label."""
-    rows = assembled.withColumns({f"_y_{c}": (F.col(label) == c).cast("double") for c in classes})
-    models = []
-    for c in classes:
-        gbt = GBTClassifier(featuresCol=features_col, labelCol=f"_y_{c}", maxDepth=max_depth, maxIter=max_iter,
-                            stepSize=step, seed=seed)
-        gbt.setProbabilityCol(f"_p_{c}").setRawPredictionCol(f"_raw_{c}").setPredictionCol(f"_pred_{c}")
-        models.append(gbt.fit(rows))
-    return models
-
-
-def class_probabilities(scored: DataFrame, classes: Sequence[str], prob_prefix: str = "pred_",
-                        pred_col: str = "pred_class") -> DataFrame:
-    """From the ``_p_<class>`` columns of :func:`fit_one_vs_rest` models: the
-    per-class event probabilities normalised to sum to one, and the class with
-    the largest (the first in ``classes`` on ties)."""
-    event = {c: vector_to_array(F.col(f"_p_{c}"))[1] for c in classes}
-    total = None
-    for c in classes:
-        total = event[c] if total is None else total + event[c]
-    out = scored.withColumns({f"{prob_prefix}{c}": event[c] / total for c in classes})
-    best = F.greatest(*[F.col(f"{prob_prefix}{c}") for c in classes])
-    choice = None
-    for c in classes:
-        cond = F.col(f"{prob_prefix}{c}") == best
-        choice = F.when(cond, c) if choice is None else choice.when(cond, c)
-    helper = [f"_{k}_{c}" for c in classes for k in ("p", "raw", "pred")]
-    return out.withColumn(pred_col, choice).drop(*helper)

@@ -82,3 +82,31 @@ def downsample(df: DataFrame, label: str, identity: Sequence[str], ratio: float,
     cap = int(Fraction(ratio).limit_denominator(1_000_000) * smallest)
     ranked = stratified_rank(df, [label], identity, seed)
     return ranked.filter(F.col("_position") <= F.lit(cap)).drop("_position", "_stratum_rows")
+
+
+def downsampled_without(df: DataFrame, label: str, fold: str, folds: int, identity: Sequence[str], ratio: float, seed: int,
+                        learns: str = "learns") -> DataFrame:
+    """Which of ``folds`` + 1 models learn from each row, as the bits of a whole number, in one ranking.
+
+    Bit i - 1 belongs to the model that does not see fold i, bit ``folds`` to the one that sees all.  Each learns from the rows
+    that :func:`downsample` keeps of the rows it sees: a row's place among those is its place among all rows of its
+    class less the rows of the unseen fold before it.
+    """
+    seen = {}
+    for c, f, n in df.groupBy(label, fold).count().collect():
+        for i in range(1, folds + 2):
+            if f != i:
+                seen[i, c] = seen.get((i, c), 0) + n
+    whole = Fraction(ratio).limit_denominator(1_000_000)
+    cap = {i: int(whole * min((n for (j, _), n in seen.items() if j == i), default=0)) for i in range(1, folds + 2)}
+    unseen = [f"_fold{i}" for i in range(1, folds + 1)]
+    hashed = df.withColumns({"_h": hash_order(identity, seed),
+                             **{name: (F.col(fold) == i).cast("int") for i, name in enumerate(unseen, 1)}})
+    ranked = running_rank(hashed, [asc("_h"), *map(asc, identity)], value=unseen, partition_by=[label],
+                          bucket=hash_bucket(F.col("_h"), HASH_BITS), position="_position",
+                          running=[f"_before{name}" for name in unseen])
+    bits = F.when(F.col("_position") <= cap[folds + 1], 2 ** folds).otherwise(0)
+    for i, name in enumerate(unseen, 1):
+        learning = (F.col(fold) != i) & (F.col("_position") - F.col(f"_before{name}") <= cap[i])
+        bits += F.when(learning, 2 ** (i - 1)).otherwise(0)
+    return ranked.select(*df.columns, bits.cast("long").alias(learns))

@@ -227,9 +227,9 @@ def tier_clinical_profile(base: DataFrame) -> DataFrame:
 # jobs
 # --------------------------------------------------------------------------
 
-def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tiers = tiers_for(spark, data_dir)
-    features = stage(member_features(current_claim_items(spark, data_dir), encounters(spark, data_dir), tiers),
+def _features(spark: SparkSession, data_dir: str, anchor: dt.date = ANCHOR) -> tuple[DataFrame, DataFrame]:
+    tiers = tiers_for(spark, data_dir, anchor)
+    features = stage(member_features(current_claim_items(spark, data_dir), encounters(spark, data_dir), tiers, anchor),
                      "member-features")
     return features, register_valid(enrollment(spark, data_dir))
 
@@ -239,14 +239,14 @@ def _tier_base(spark: SparkSession, data_dir: str, target: int) -> DataFrame:
     return feature_base(features, register, TIER_SPECS[target])
 
 
-def all_bases(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    features, register = _features(spark, data_dir)
-    return [feature_base(features, register, TIER_SPECS[t]) for t in (1, 2, 3)]
+def all_bases(spark: SparkSession, data_dir: str, anchor: dt.date = ANCHOR) -> list[DataFrame]:
+    features, register = _features(spark, data_dir, anchor)
+    return [feature_base(features, register, TIER_SPECS[t], anchor) for t in (1, 2, 3)]
 
 
-def blended_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The blended modelling table, staged for reuse."""
-    return stage(blended(all_bases(spark, data_dir)), "blended-base")
+def blended_for(spark: SparkSession, data_dir: str, anchor: dt.date = ANCHOR) -> DataFrame:
+    """The blended modelling table of one anchor month, staged for reuse."""
+    return stage(blended(all_bases(spark, data_dir, anchor)), "blended-base")
 
 
 def care_flag_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:

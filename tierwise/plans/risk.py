@@ -305,9 +305,9 @@ def period_reranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_reranks(current_claim_items(spark, data_dir))
 
 
-def tiers_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tier table of the standard anchor, staged for reuse by later steps."""
-    return stage(risk_tiers(current_claim_items(spark, data_dir)), "risk-tiers")
+def tiers_for(spark: SparkSession, data_dir: str, anchor: dt.date = ANCHOR) -> DataFrame:
+    """Tier table of one anchor month, staged for reuse by later steps."""
+    return stage(risk_tiers(current_claim_items(spark, data_dir), anchor), "risk-tiers")
 
 
 def risk_tiers_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

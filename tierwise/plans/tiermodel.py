@@ -11,36 +11,31 @@ Steps, all on Spark:
   standardised (mean, sample sd), plan and portfolio dummy-coded with the
   alphabetically first level as base, majority tiers down-sampled to twice
   the smallest (down-sampling applies to fitting only);
-* a multiclass boosted-tree classifier (one binary boosted-tree model per
-  tier, probabilities normalised to sum to one, 15 trees of depth 6, learning
-  rate 0.3);
+* a multiclass boosted-tree classifier (15 rounds of trees of depth 6, learning
+  rate 0.3, see :mod:`tierwise.operators.boosting`);
 * out-of-fold class probabilities, their confusion table, a final fit on all
   training rows, and the score table for every blended row.
 
-A fitted model is one Spark ML ``PipelineModel`` (preparation as a SQL stage
-with the fitted statistics as literals, the feature assembler and the three
-tree models), so it is saved and loaded with Spark ML's own writer.  Spark's
-trees take no missing values: a missing numeric value is set to the training
-mean and flagged in a 0/1 indicator column, so the trees can still route
-missing values apart.
+The ten fold models and the final one are fitted in the same passes over the
+training rows.  Each has bin edges of its own, from the rows it learns from;
+standardising would not change them, since it keeps the order of values, on
+which alone trees depend.  A missing value has its own way through the trees.
 """
 
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.operators.boosting import Booster, fit_boosters
 from tierwise.operators.evaluate import confusion, hand_till_auc
-from tierwise.operators.models import class_probabilities, fit_one_vs_rest
 from tierwise.operators.prep import Standardizer, learn_levels
-from tierwise.operators.resample import downsample, stratified_folds, stratified_split
+from tierwise.operators.resample import downsample, downsampled_without, stratified_folds, stratified_split
 from tierwise.operators.stats import six_numbers
 from tierwise.plans.common import CLASSES
 from tierwise.plans.features import FEATURE_COLUMNS, blended_for
@@ -51,7 +46,6 @@ from tierwise.sources.tables import table_path
 SPLIT_SEED = 123
 FOLD_SEED = 124
 BALANCE_SEED = 125
-TREE_SEED = 126
 TRAIN_SHARE = 0.75
 FOLDS = 10
 UNDER_RATIO = 2.0
@@ -104,74 +98,42 @@ def downsampled(train: DataFrame, seed: int = BALANCE_SEED) -> DataFrame:
 # preparation and model
 
 
-def _double(v: float) -> str:
-    return f"CAST('{v!r}' AS DOUBLE)"
-
-
-def _text(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def prep_stage(std: Standardizer, levels: dict[str, list[str]],
-               with_gaps: set[str]) -> tuple[SQLTransformer, list[str]]:
-    """Fitted preparation as one SQL stage, and the names of the feature columns it adds.
-
-    Numeric features become ``_z<i>``; a missing value (or a column whose sd is
-    0 or unknown) gives 0, the training mean.  Spark's trees take no missing
-    values, so every column in ``with_gaps`` (one that had missing values in
-    training) also gets a 0/1 missing indicator ``_m<i>``, which lets the
-    trees send missing values their own way.  Each non-base level of a
-    category becomes a 0/1 column ``_d<i>``."""
-    parts, names = [], []
-    for i, c in enumerate(std.columns):
-        m, s = std.means.get(c), std.sds.get(c)
-        expr = "0.0" if m is None or not s else f"COALESCE((CAST(`{c}` AS DOUBLE) - {_double(m)}) / {_double(s)}, 0.0)"
-        parts.append(f"{expr} AS _z{i}")
-        names.append(f"_z{i}")
-        if c in with_gaps:
-            parts.append(f"CASE WHEN `{c}` IS NULL THEN 1.0 ELSE 0.0 END AS _m{i}")
-            names.append(f"_m{i}")
-    k = 0
-    for c, lv in levels.items():
-        for level in lv[1:]:
-            parts.append(f"CASE WHEN `{c}` = {_text(level)} THEN 1.0 ELSE 0.0 END AS _d{k}")
-            names.append(f"_d{k}")
-            k += 1
-    return SQLTransformer(statement="SELECT *, " + ", ".join(parts) + " FROM __THIS__"), names
-
-
 @dataclass
 class TierModel:
-    """A fitted tier model: preparation, assembler and the per-tier tree models.
+    """A fitted tier model; the names of its 0/1 features tell the category levels it knows."""
 
-    ``dummies`` names the 0/1 columns of the categories; a loaded model scores without them."""
+    booster: Booster
 
-    pipeline: PipelineModel
-    dummies: list[str] = field(default_factory=list)
+    @property
+    def dummies(self) -> list[str]:
+        return self.booster.features[len(NUMERIC):]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Rows with pred_<tier> probabilities and pred_class; needs no target column."""
-        out = class_probabilities(self.pipeline.transform(rows), CLASSES)
-        helper = [c for c in out.columns if c.startswith(("_z", "_m", "_d", "_fp")) or c == "_features"]
-        return out.drop(*helper)
+        """Rows with pred_<tier> probabilities and pred_class; needs no target column.
+
+        A level that the training rows did not have counts as the base level."""
+        return self.booster.score(rows, feature_values(self.dummies))
 
-    def save(self, folder: str) -> None:
-        self.pipeline.write().save(folder)
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.booster.save(spark, folder)
 
     @staticmethod
     def load(spark: SparkSession, folder: str) -> "TierModel":
-        return TierModel(PipelineModel.read().session(spark).load(folder))
+        return TierModel(Booster.load(spark, folder))
 
 
-def fit_tier_model(train: DataFrame, seed: int = BALANCE_SEED) -> TierModel:
-    """Fit preparation on ``train`` (all its rows), down-sample, fit the trees."""
-    std = Standardizer(NUMERIC).fit(train)
-    levels = {c: learn_levels(train, c) for c in CATEGORIES}
-    prep, names = prep_stage(std, levels, std.with_gaps)
-    assembler = VectorAssembler(inputCols=names, outputCol="_features", handleInvalid="keep")
-    rows = assembler.transform(prep.transform(downsampled(train, seed)))
-    trees = fit_one_vs_rest(rows, "_features", LABEL, CLASSES, seed=TREE_SEED)
-    return TierModel(PipelineModel([prep, assembler, *trees]), [name for name, _ in dummy_columns(levels)])
+def feature_values(dummies: Sequence[str]) -> list[Column]:
+    """The numeric features, then one 0/1 value for every <category>_<level> of ``dummies``."""
+    levels = [name.split("_", 1) for name in dummies]
+    return [*map(F.col, NUMERIC), *[F.coalesce(F.col(c) == level, F.lit(False)).cast("int") for c, level in levels]]
+
+
+def fit_tier_models(train_folds: DataFrame) -> list[TierModel]:
+    """A model without each fold in turn, then one of all training rows; all are fitted in the same passes."""
+    dummies = [name for name, _ in dummy_columns({c: learn_levels(train_folds, c) for c in CATEGORIES})]
+    rows = downsampled_without(train_folds, LABEL, "fold", FOLDS, FINGERPRINT, UNDER_RATIO, BALANCE_SEED)
+    fitted = fit_boosters(rows, [*NUMERIC, *dummies], LABEL, CLASSES, feature_values(dummies), F.col("learns"), FOLDS + 1)
+    return [TierModel(booster) for booster in fitted]
 
 
 def dummy_columns(levels: dict[str, list[str]]) -> list[tuple[str, Column]]:
@@ -187,36 +149,10 @@ def training_table(train: DataFrame) -> DataFrame:
     return std.transform(downsampled(train)).select(ID, LABEL, *NUMERIC, names.alias("dummies"))
 
 
-def importance(spark: SparkSession, model: TierModel, folder: str) -> DataFrame:
-    """Each feature's share of the gain of all splits, read from the trees saved under ``folder``.
-
-    A split's gain counts as often as it divides training rows.  A missing-value indicator counts for its column.
-    """
-    stages = model.pipeline.stages
-    trees = [f"{folder}/stages/{i}_{s.uid}/data" for i, s in enumerate(stages) if isinstance(s, GBTClassificationModel)]
-    plain = [model.dummies[int(c[2:])] if c.startswith("_d") else NUMERIC[int(c[2:])] for c in stages[1].getInputCols()]
-    features = spark.createDataFrame(list(enumerate(plain)), "place int, feature string")
-    splits = (spark.read.parquet(*trees).select("nodeData.*").filter("leftChild >= 0")
-              .groupBy(F.col("split.featureIndex").alias("place")).agg(F.sum(F.col("gain") * F.col("rawCount")).alias("gain")))
-    gains = features.join(splits, "place", "left").groupBy("feature").agg(F.sum(F.coalesce("gain", F.lit(0.0))).alias("gain"))
-    share = F.try_divide("gain", F.sum("gain").over(Window.partitionBy()))
-    return gains.select("feature", F.coalesce(share, F.lit(0.0)).alias("importance"))
-
-
-def cross_validate(train_folds: DataFrame) -> DataFrame:
-    """Out-of-fold probabilities: each fold scored by the model fitted on the
-    other nine, preparation refitted there.  Fold fits run concurrently; each
-    is itself a distributed Spark ML job."""
-    def one(i: int) -> DataFrame:
-        model = fit_tier_model(train_folds.filter(F.col("fold") != i))
-        return model.score(train_folds.filter(F.col("fold") == i))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(one, range(1, FOLDS + 1)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(ID, "fold", LABEL, *PROB_COLUMNS, "pred_class")
+def cross_validated(train_folds: DataFrame, models: list[TierModel]) -> DataFrame:
+    """Out-of-fold probabilities: each fold scored by the model that did not see it."""
+    parts = [model.score(train_folds.filter(F.col("fold") == i)) for i, model in enumerate(models[:FOLDS], 1)]
+    return reduce(DataFrame.unionByName, parts).select(ID, "fold", LABEL, *PROB_COLUMNS, "pred_class")
 
 
 # ---------------------------------------------------------------------------
@@ -238,19 +174,19 @@ class TierRun:
 
 
 def run(spark: SparkSession, base: DataFrame, out_root: str | None = None) -> TierRun:
-    """Split, cross-validate, fit on all training rows, score every row, and under ``out_root`` save the
-    model in a folder of its own and publish the scores, which replace those of the run before."""
+    """Split, cross-validate, fit on all training rows, score every row, and save the model under ``out_root`` in a
+    folder of its own."""
     root = (out_root or f"{table_root(spark)}/tier_model").rstrip("/")
     folder = f"{root}/model-{uuid.uuid4().hex[:12]}"
     rows = stage(split_rows(base), "tier-split")
     train = rows.filter(F.col("split") == "train")
     train_folds = stage(fold_rows(train), "tier-folds")
-    oof = stage(cross_validate(train_folds), "tier-oof")
-    model = fit_tier_model(train)
-    model.save(folder)
+    models = fit_tier_models(train_folds)
+    oof = stage(cross_validated(train_folds, models), "tier-oof")
+    model = models[-1]
+    model.save(spark, folder)
     scored = stage(model.score(rows).select(LABEL, *SCORE_COLUMNS), "tier-scores")
-    scores = publish(scored.drop(LABEL), f"{root}/scores")
-    return TierRun(rows, train_folds, oof, model, scored, scores, folder, f"{root}/scores")
+    return TierRun(rows, train_folds, oof, model, scored, scored.drop(LABEL), folder, f"{root}/scores")
 
 
 _RUNS: dict[tuple, TierRun] = {}
@@ -319,7 +255,9 @@ def tier_model_cv_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_score_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_for(spark, data_dir).scores
+    """Publish the scores of every blended row; they replace the ones published before, whatever input those had."""
+    fitted = run_for(spark, data_dir)
+    return publish(fitted.scores, fitted.scores_table)
 
 
 def tier_model_save_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,5 +293,6 @@ def tier_training_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tier_model_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    fitted = run_for(spark, data_dir)
-    return importance(spark, fitted.model, fitted.model_folder)
+    """Each feature's share of the gain of all splits of the final model."""
+    shares = run_for(spark, data_dir).model.booster.importance()
+    return spark.createDataFrame([(f, float(share)) for f, share in shares.items()], "feature string, importance double")

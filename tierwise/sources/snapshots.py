@@ -76,3 +76,21 @@ def write_snapshot(df: DataFrame, table: str, partition_by: list[str] | None = N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def replace_part(df: DataFrame, table: str, part: str) -> DataFrame:
+    """Write ``df`` as the new content of one part of ``table`` (a month, for example) and return it read back.
+
+    Every part has snapshots of its own, so the other parts are neither read nor written, and a write
+    that is cut off leaves the part as it was."""
+    return write_snapshot(df, f"{table.rstrip('/')}/part={part}")
+
+
+def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> dict[str, DataFrame]:
+    """The newest committed snapshot of every part of ``table``, by part."""
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return {}
+    folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("part=")]
+    newest = {f.getName().removeprefix("part="): latest_path(spark, f.toString()) for f in folders}
+    return {part: spark.read.schema(schema).parquet(path) for part, path in sorted(newest.items()) if path}
