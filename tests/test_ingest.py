@@ -6,9 +6,11 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierwise.plans import ingest
-from tierwise.sources.snapshots import read_latest
+from tierwise.sources import buckets
+from tierwise.sources.buckets import BucketStore
 from tierwise.sources.tables import SCHEMAS, load
 from tests.conftest import check_against_sql, rows_of_spark, rows_of_sql, duck
 
@@ -47,21 +49,21 @@ def test_claims_replay_and_order_do_not_matter(spark, odd_dir):
     ingest.upsert_claims(spark, two, early)
     assert rows_of_spark(ingest.read_claims(spark, two)) == once
 
-    q_one = rows_of_spark(read_latest(spark, one["quarantine"], SCHEMAS["claim_items"]))
-    q_two = rows_of_spark(read_latest(spark, two["quarantine"], SCHEMAS["claim_items"]))
+    q_one = rows_of_spark(ingest.read_claims(spark, one, ingest.QUARANTINED))
+    q_two = rows_of_spark(ingest.read_claims(spark, two, ingest.QUARANTINED))
     assert q_one, "odd rows lacking member or date must be quarantined"
     assert len(q_one) == len(set(q_one))
     assert q_two == q_one
     three = fresh_tables()
     ingest.upsert_claims(spark, three, early)
     ingest.upsert_claims(spark, three, late)
-    assert rows_of_spark(read_latest(spark, three["quarantine"], SCHEMAS["claim_items"])) == q_one
+    assert rows_of_spark(ingest.read_claims(spark, three, ingest.QUARANTINED)) == q_one
 
 
 def test_claims_quarantine_holds_every_invalid_row_once(spark, odd_dir):
     tables = fresh_tables()
     ingest.upsert_claims(spark, tables, load(spark, odd_dir, "claim_items"))
-    quarantined = read_latest(spark, tables["quarantine"], SCHEMAS["claim_items"])
+    quarantined = ingest.read_claims(spark, tables, ingest.QUARANTINED)
     expected = rows_of_sql(duck(odd_dir), """
         SELECT DISTINCT * FROM claim_items WHERE member_code IS NULL OR service_date IS NULL
         UNION
@@ -89,25 +91,63 @@ def test_month_spend_equals_full_recomputation(spark, odd_dir, cuts):
     assert rows_of_spark(replay) == expected
 
 
-def test_month_spend_survives_a_stop_between_its_writes(spark, odd_dir, monkeypatch):
+@pytest.mark.parametrize("step", ["write_snapshot", "subfolders"])
+def test_month_spend_survives_a_stop_between_its_writes(spark, odd_dir, monkeypatch, step):
     early, late = ingest.load_batches(load(spark, odd_dir, "claim_items"), [dt.datetime(2020, 7, 1)])
     tables = fresh_tables()
-    ingest.merge_month_spend(spark, tables, early)
-    write = ingest.write_snapshot
+    before = rows_of_spark(ingest.merge_month_spend(spark, tables, early))
+    proceed = getattr(buckets, step)
+    calls = []
 
-    def stop(df, table, *rest):
-        if table == tables["items"]:
+    def stop(*args):
+        calls.append(args)
+        if step == "write_snapshot" or len(calls) == 2:  # before the commit, or after the first of two tables
             raise RuntimeError("stopped")
-        return write(df, table, *rest)
+        return proceed(*args)
 
-    monkeypatch.setattr(ingest, "write_snapshot", stop)
+    monkeypatch.setattr(buckets, step, stop)
     with pytest.raises(RuntimeError):
         ingest.merge_month_spend(spark, tables, late)
-    monkeypatch.setattr(ingest, "write_snapshot", write)
+    monkeypatch.setattr(buckets, step, proceed)
+    assert rows_of_spark(ingest.read_month_spend(spark, tables)) == before
     result = ingest.merge_month_spend(spark, tables, late)
     assert rows_of_spark(result) == rows_of_sql(duck(odd_dir), ingest.MEMBER_MONTH_SPEND_UPSERT_SQL, result.columns)
 
 
+def test_a_small_load_reads_and_writes_only_its_buckets(spark, odd_dir, monkeypatch):
+    raw = load(spark, odd_dir, "claim_items")
+    tables = fresh_tables()
+    ingest.upsert_claims(spark, tables, raw)
+    before = BucketStore(spark, tables.root)
+    corrected = raw.filter("member_code IS NOT NULL AND service_date IS NOT NULL").limit(1).withColumns(
+        {"paid": F.lit(7).cast("decimal(18,2)"), "loaded_at": F.lit(dt.datetime(2030, 1, 1)).cast("timestamp_ntz")})
+    read, folders = BucketStore.read, []
+    monkeypatch.setattr(BucketStore, "read", lambda self, name, schema, only=None: folders.append(only) or read(self, name, schema, only))
+    current = ingest.upsert_claims(spark, tables, corrected)
+    after = BucketStore(spark, tables.root)
+    changed = {k for k, folder in after.folders.items() if before.folders.get(k) != folder}
+    assert len(changed) == 1 < len(after.folders) == len(before.folders)
+    assert folders == [[bucket for _, bucket in changed], None]  # the last one is the result
+    assert current.filter("paid = 7 AND loaded_at > '2029-01-01'").count() == 1
+    assert current.count() == read_count(spark, odd_dir)
+
+
+def read_count(spark, folder):
+    return len(rows_of_sql(duck(folder), ingest.CLAIMS_INGEST_SQL, ["item_id"]))
+
+
+@pytest.mark.parametrize("table,upsert", [("encounters", ingest.upsert_encounters), ("enrollment", ingest.upsert_register),
+                                          ("member_scores", ingest.upsert_scores)])
+def test_loads_in_any_order_give_the_same_table(spark, odd_dir, table, upsert):
+    raw = load(spark, odd_dir, table)
+    once = rows_of_spark(upsert(spark, fresh_tables(), raw))
+    parts = [raw.filter(F.pmod(F.xxhash64(*raw.columns), F.lit(3)) == i) for i in range(3)]
+    tables = fresh_tables()
+    for i in (2, 0, 1, 0):
+        out = upsert(spark, tables, parts[i])
+    assert rows_of_spark(out) == once
+
+
 def test_register_keeps_text_exactly(spark, odd_dir):
     out = ingest.enrollment_ingest_job(spark, odd_dir)
     plans = {r.plan for r in out.select("plan").distinct().collect()}
@@ -116,7 +156,6 @@ def test_register_keeps_text_exactly(spark, odd_dir):
 
 
 def test_number_reading_is_plain_decimal(spark):
-    from pyspark.sql import functions as F
     from tierwise.functions.text import to_number
     texts = [" 52 ", "52.0", "NA", "", None, "52d", "0x1p3", "-3.5e1", ".5"]
     df = spark.createDataFrame([(t,) for t in texts], "age string")

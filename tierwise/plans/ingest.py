@@ -1,27 +1,23 @@
 """Loading raw files into the current tables.
 
 Every loader works on one *load batch* (a DataFrame of raw rows read with the
-declared schema) and merges it into a snapshot table (see
-:mod:`tierwise.sources.snapshots`).  Merges are written so that applying the
-same batch twice, applying batches in any order, or re-running a batch after a
-stop all give the same table:
-
-* keyed tables keep, per key, the row with the greatest load time; ties are
-  copies, so a replayed batch changes nothing;
-* rows that fail validation go to a quarantine table, deduplicated, so a
-  replay adds nothing there either.
+declared schema) and merges it into bucketed tables (see
+:mod:`tierwise.sources.buckets`).  The stored table holds every different row that was ever
+loaded, each marked as current, superseded or quarantined.  A load reads the buckets that
+its keys belong to, marks their rows anew and replaces those buckets; the rest of the
+table is neither read nor written.
 
-The merge only shuffles what it must: the batch is compared with the key and
-load-time columns of the current table (a two-column read); when the batch is
-small, adaptive execution turns that comparison into a broadcast join and the
-current table is not shuffled at all.
+What a row is marked with follows from all rows of its key, so applying the
+same batch twice, applying batches in any order, or re-running a batch after a
+stop all give the same table.  Marking uses aggregates and joins on the key, which combine
+before the shuffle and can be split, so a key with very many rows never lands whole in one task.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +27,8 @@ from pyspark.sql import types as T
 from tierwise.functions.text import to_number
 from tierwise.operators.current import latest_version
 from tierwise.session import stage, table_root
+from tierwise.sources.buckets import BucketStore
 from tierwise.sources.sinks import read_csv, write_csv
-from tierwise.sources.snapshots import read_all, read_latest, write_snapshot
 from tierwise.sources.tables import SCHEMAS, load
 
 CLASSES = ["alto_risco", "medio_risco", "baixo_risco"]
@@ -46,11 +42,13 @@ MONTH_SPEND_SCHEMA = T.StructType([
     T.StructField("spend", MONTH_SPEND),
     T.StructField("items", T.LongType()),
 ])
+# As stored: spend counts a missing amount as 0, and ``priced`` the items that have one.
+MONTH_SUMS = T.StructType([*MONTH_SPEND_SCHEMA.fields, T.StructField("priced", T.LongType())])
 
 
 @dataclass(frozen=True)
 class TableSet:
-    """Folders of the tables one loader maintains."""
+    """Folder of the tables one loader maintains."""
 
     root: str
 
@@ -64,33 +62,41 @@ def new_table_set(spark: SparkSession, name: str) -> TableSet:
 
 
 # ---------------------------------------------------------------------------
-# Generic keyed merge
+# Merging a load into a bucketed table
 
+STATE = T.StructField("load_state", T.StringType())
+CURRENT, SUPERSEDED, QUARANTINED = "current", "superseded", "quarantined"
 
-def newer_rows(batch: DataFrame, current: DataFrame, key: str, version: str) -> DataFrame:
-    """Rows of ``batch`` (one per key) that are new or newer than ``current``."""
-    known = current.select(F.col(key), F.col(version).alias("_known_version"))
-    return (batch.join(known, key, "left")
-            .filter(F.col("_known_version").isNull() | (F.col(version) > F.col("_known_version")))
-            .drop("_known_version"))
 
+def merge_load(spark: SparkSession, tables: TableSet, name: str, batch: DataFrame, key: str,
+               mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add a load to the table ``name`` and return its current rows.
 
-def merge_latest(current: DataFrame, batch: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:
-    """Merge a load batch into a keyed table, latest ``version`` winning.
+    ``mark`` gets all rows of the touched buckets and returns each different one with its ``load_state``."""
+    store = BucketStore(spark, tables.root)
+    batch = stage(batch, f"{name}-load")
+    buckets = store.touched(name, batch, key)
+    rows = store.read(name, batch.schema, buckets).unionByName(batch)
+    store.commit({name: (mark(rows).select(*batch.columns, STATE.name), key, buckets)})
+    return read_state(spark, tables, name, batch.schema)
 
-    Returns ``(merged, changed)``: the merged table and the batch rows that
-    replaced or added a key.  ``merged`` keeps every untouched row of
-    ``current`` as it is.
-    """
-    changed = newer_rows(latest_version(batch, key, version), current, key, version)
-    kept = current.join(changed.select(key), key, "left_anti")
-    return kept.unionByName(changed), changed
 
+def read_state(spark: SparkSession, tables: TableSet, name: str, schema: T.StructType, state: str = CURRENT) -> DataFrame:
+    """The rows of a loaded table that are in one state."""
+    rows = BucketStore(spark, tables.root).read(name, T.StructType([*schema.fields, STATE]))
+    return rows.filter(F.col(STATE.name) == state).drop(STATE.name)
 
-def merge_quarantine(spark: SparkSession, tables: TableSet, bad: DataFrame) -> DataFrame:
-    """Add rows to the quarantine table, each distinct row once."""
-    current = read_latest(spark, tables["quarantine"], bad.schema)
-    return write_snapshot(current.unionByName(bad).distinct(), tables["quarantine"])
+
+def mark_versions(rows: DataFrame, key: str, version: str, valid: Column) -> DataFrame:
+    """Per key the latest version is current and the others are superseded.
+
+    Invalid rows are quarantined, and with an invalid latest version so is the whole key.
+    Rows equal in key and version are copies; one stays."""
+    rows = rows.dropDuplicates([key, version])
+    latest = rows.groupBy(F.col(key).alias("_key")).agg(F.max(version).alias("_latest"), F.max_by(valid, version).alias("_shown"))
+    state = (F.when(~valid | ~F.col("_shown"), QUARANTINED).when(F.col(version) == F.col("_latest"), CURRENT)
+             .otherwise(SUPERSEDED))
+    return rows.join(latest, F.col(key).eqNullSafe(F.col("_key"))).select(*rows.columns, state.alias(STATE.name))
 
 
 # ---------------------------------------------------------------------------
@@ -104,25 +110,16 @@ def claim_is_valid() -> Column:
 def upsert_claims(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
     """Merge one load of claim items; returns the current valid claims.
 
-    The load's rows are added to the history first; both tables follow from the
-    history, so they do not depend on how the rows were cut into loads or on
-    their order, and a stop at any point is mended by loading again.  The stored item table
-    keeps each item's latest version even when that version lacks member or date (it then
-    hides the item's older versions); readers see only valid rows.  Quarantine holds each
-    distinct invalid row and, whole, every item whose latest version is invalid.
+    An item whose latest version lacks member or date is not shown at all: quarantine holds it whole, next to
+    each invalid row of other items.
     """
     schema = SCHEMAS["claim_items"]
-    write_snapshot(batch.select(*schema.names), tables["history"])
-    history = read_all(spark, tables["history"], schema)
-    stored = write_snapshot(latest_version(history, "item_id", "loaded_at").select(*schema.names), tables["items"])
-    hidden = stored.filter(~claim_is_valid()).select("item_id")
-    bad = history.filter(~claim_is_valid()).unionByName(history.join(hidden, "item_id", "left_semi"))
-    write_snapshot(bad.select(*schema.names).distinct(), tables["quarantine"])
-    return stored.filter(claim_is_valid())
+    return merge_load(spark, tables, "claim_items", batch.select(*schema.names), "item_id",
+                      lambda rows: mark_versions(rows, "item_id", "loaded_at", claim_is_valid()))
 
 
-def read_claims(spark: SparkSession, tables: TableSet) -> DataFrame:
-    return read_latest(spark, tables["items"], SCHEMAS["claim_items"]).filter(claim_is_valid())
+def read_claims(spark: SparkSession, tables: TableSet, state: str = CURRENT) -> DataFrame:
+    return read_state(spark, tables, "claim_items", SCHEMAS["claim_items"], state)
 
 
 def claims_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +132,14 @@ def claims_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_encounters(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
-    """Merge one load of encounters, quarantining rows without member."""
-    schema = SCHEMAS["encounters"]
+    """Merge one load of encounters; a row without member is quarantined and hides nothing."""
     valid = F.col("member_code").isNotNull()
-    current = read_latest(spark, tables["encounters"], schema)
-    merged, _ = merge_latest(current, batch.filter(valid), "encounter_id", "loaded_at")
-    merge_quarantine(spark, tables, batch.filter(~valid))
-    return write_snapshot(merged.select(*schema.names), tables["encounters"])
+
+    def mark(rows: DataFrame) -> DataFrame:
+        bad = rows.filter(~valid).distinct().withColumn(STATE.name, F.lit(QUARANTINED))
+        return mark_versions(rows.filter(valid), "encounter_id", "loaded_at", valid).unionByName(bad)
+
+    return merge_load(spark, tables, "encounters", batch.select(*SCHEMAS["encounters"].names), "encounter_id", mark)
 
 
 def encounters_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +158,8 @@ def with_age_years(register: DataFrame) -> DataFrame:
 
 def upsert_register(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
     """Add a load of register rows; exact repeats collapse, differing rows all stay."""
-    rows = with_age_years(batch)
-    current = read_latest(spark, tables["register"], rows.schema)
-    return write_snapshot(current.unionByName(rows).distinct(), tables["register"])
+    return merge_load(spark, tables, "register", with_age_years(batch), "member_code",
+                      lambda rows: rows.distinct().withColumn(STATE.name, F.lit(CURRENT)))
 
 
 def enrollment_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,30 +185,21 @@ def score_is_valid(classes: Sequence[str] = CLASSES) -> Column:
     return F.coalesce(ok & (class_prob == top), F.lit(False))
 
 
-def latest_unique(rows: DataFrame, key: str, version: str) -> tuple[DataFrame, DataFrame]:
-    """Per key the rows at the latest ``version``: (keys with exactly one such
-    distinct row, rows of keys where several differing rows tie).
-
-    Built from aggregations that combine map-side and joins on (key, version),
-    so a key with very many rows never lands whole in one task."""
-    distinct = rows.distinct()
-    latest = distinct.groupBy(key).agg(F.max(version).alias(version))
-    top = distinct.join(latest, [key, version], "left_semi")
-    ties = top.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    counted = top.join(ties, key)
-    return counted.filter("_n = 1").drop("_n"), counted.filter("_n > 1").drop("_n")
+def mark_scores(rows: DataFrame) -> DataFrame:
+    """Per member the latest valid score is current; several that differ at that time are quarantined, like invalid ones."""
+    rows = rows.distinct()
+    valid = score_is_valid()
+    times = rows.filter(valid).groupBy("member_code", "scored_at").agg(F.count(F.lit(1)).alias("n"))
+    latest = times.groupBy(F.col("member_code").alias("_key")).agg(F.max("scored_at").alias("_latest"), F.max_by("n", "scored_at").alias("_n"))
+    state = (F.when(~valid, QUARANTINED).when(F.col("scored_at") < F.col("_latest"), SUPERSEDED)
+             .when(F.col("_n") > 1, QUARANTINED).otherwise(CURRENT))
+    return rows.join(latest, F.col("member_code").eqNullSafe(F.col("_key")), "left").withColumn(STATE.name, state)
 
 
 def upsert_scores(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
     """Merge a published score table; invalid rows and conflicting members go
     to quarantine, the score table keeps one valid row per member."""
-    schema = SCHEMAS["member_scores"]
-    valid = score_is_valid()
-    current = read_latest(spark, tables["scores_all"], schema)
-    pool = write_snapshot(current.unionByName(batch.filter(valid)).distinct(), tables["scores_all"])
-    scores, conflicts = latest_unique(pool, "member_code", "scored_at")
-    merge_quarantine(spark, tables, batch.filter(~valid).unionByName(conflicts))
-    return write_snapshot(scores.select(*schema.names), tables["scores"])
+    return merge_load(spark, tables, "scores", batch.select(*SCHEMAS["member_scores"].names), "member_code", mark_scores)
 
 
 def member_scores_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,36 +214,42 @@ def with_service_month(items: DataFrame) -> DataFrame:
     return items.withColumns({"year": F.year("service_date"), "month": F.month("service_date")})
 
 
-def month_spend(items: DataFrame) -> DataFrame:
-    """Spend and item count per member and service month of valid items."""
-    return (with_service_month(items.filter(claim_is_valid()))
-            .groupBy("member_code", "year", "month")
-            .agg(F.sum("paid").cast(MONTH_SPEND).alias("spend"), F.count(F.lit(1)).alias("items")))
-
-
 def merge_month_spend(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
     """Merge one load into the item table and the member-by-month spend table.
 
-    Only the months a load touches are recomputed: the months of items it adds
-    and, for items it corrects, both the month of the old version and the
-    month of the new one (a correction may move an item).  All other month
-    rows are carried over unchanged.  The item table is written last: until then a
-    rerun finds the same changed items and computes the same months again.
+    A month's sums change by what the load's items add and by what their earlier versions had added (a
+    correction may also move an item to another month).  So only the buckets of those items and of the
+    months they are in are read and written.  Both tables change in one commit: a load that is repeated after a
+    stop is counted once.
     """
+    store = BucketStore(spark, tables.root)
     schema = SCHEMAS["claim_items"]
-    keys = ["member_code", "year", "month"]
-    current = read_latest(spark, tables["items"], schema)
-    merged, changed = merge_latest(current, batch, "item_id", "loaded_at")
-    old_versions = current.join(changed.select("item_id"), "item_id", "left_semi")
-    touched = (with_service_month(old_versions.unionByName(changed).filter(claim_is_valid()))
-               .select(*keys).distinct())
-    items = stage(merged.select(*schema.names), "merged-items")
-    recomputed = month_spend(with_service_month(items).join(touched, keys, "left_semi").select(*schema.names))
-    months = read_latest(spark, tables["month_spend"], MONTH_SPEND_SCHEMA)
-    updated = months.join(touched, keys, "left_anti").unionByName(recomputed)
-    written = write_snapshot(updated.select(*MONTH_SPEND_SCHEMA.names), tables["month_spend"])
-    write_snapshot(items, tables["items"])
-    return written
+    batch = stage(batch.select(*schema.names), "items-load")
+    buckets = store.touched("items", batch, "item_id")
+    old = store.read("items", schema, buckets)
+    items = stage(latest_version(old.unionByName(batch), "item_id"), "merged-items")
+
+    def sums(rows: DataFrame, sign: int) -> DataFrame:
+        paid = F.coalesce("paid", F.lit(0).cast("decimal(18,2)"))
+        return with_service_month(rows.filter(claim_is_valid())).select(
+            "member_code", "year", "month", (paid * sign).cast(MONTH_SPEND).alias("spend"), F.lit(sign).cast("long").alias("items"),
+            (F.col("paid").isNotNull().cast("long") * sign).alias("priced"))
+
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("member_code", "year", "month").agg(
+            F.sum("spend").cast(MONTH_SPEND).alias("spend"), F.sum("items").alias("items"), F.sum("priced").alias("priced"))
+
+    change = stage(total(sums(items, 1).unionByName(sums(old, -1))).filter("spend != 0 OR items != 0 OR priced != 0"), "month-change")
+    months = store.touched("month_spend", change, "member_code")
+    updated = total(store.read("month_spend", MONTH_SUMS, months).unionByName(change)).filter("items > 0")
+    store.commit({"items": (items, "item_id", buckets), "month_spend": (updated, "member_code", months)})
+    return read_month_spend(spark, tables)
+
+
+def read_month_spend(spark: SparkSession, tables: TableSet) -> DataFrame:
+    """Spend and items per member and month; spend is NULL where no item has an amount."""
+    rows = BucketStore(spark, tables.root).read("month_spend", MONTH_SUMS)
+    return rows.withColumn("spend", F.when(F.col("priced") > 0, F.col("spend"))).select(*MONTH_SPEND_SCHEMA.names)
 
 
 def load_batches(claims: DataFrame, cuts: Sequence) -> list[DataFrame]:

@@ -86,11 +86,14 @@ def replace_part(df: DataFrame, table: str, part: str) -> DataFrame:
     return write_snapshot(df, f"{table.rstrip('/')}/part={part}")
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()) if fs.exists(root) else []
+
+
 def read_parts(spark: SparkSession, table: str, schema: T.StructType) -> dict[str, DataFrame]:
     """The newest committed snapshot of every part of ``table``, by part."""
-    fs, root = _fs(spark, table)
-    if not fs.exists(root):
-        return {}
-    folders = [status.getPath() for status in fs.listStatus(root) if status.getPath().getName().startswith("part=")]
-    newest = {f.getName().removeprefix("part="): latest_path(spark, f.toString()) for f in folders}
-    return {part: spark.read.schema(schema).parquet(path) for part, path in sorted(newest.items()) if path}
+    parts = [name for name in subfolders(spark, table) if name.startswith("part=")]
+    newest = {part.removeprefix("part="): latest_path(spark, f"{table.rstrip('/')}/{part}") for part in parts}
+    return {part: spark.read.schema(schema).parquet(path) for part, path in newest.items() if path}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.plans.ingest import MONTH_SPEND_SCHEMA, TableSet, merge_month_spend, upsert_claims
+from tierwise.plans.ingest import TableSet, merge_month_spend, read_month_spend, upsert_claims
 from tierwise.sources.snapshots import read_latest, write_snapshot
 from tierwise.sources.tables import SCHEMAS
 
@@ -81,10 +81,6 @@ def month_spend_stream(spark: SparkSession, source: str, tables: TableSet, check
     return _start(stream, handler, checkpoint, "monthly_spend_stream", once)
 
 
-def read_month_spend(spark: SparkSession, tables: TableSet) -> DataFrame:
-    return read_latest(spark, tables["month_spend"], MONTH_SPEND_SCHEMA)
-
-
 def daily_counts(encounters: DataFrame) -> DataFrame:
     """Running per-day counts over a stream of encounter rows, each encounter once."""
     once = encounters.dropDuplicates(["encounter_id"])
