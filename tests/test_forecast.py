@@ -18,7 +18,8 @@ MARCH, APRIL = dt.date(2021, 3, 1), dt.date(2021, 4, 1)
 def test_features_of_many_months_equal_those_of_one(spark, odd_dir):
     current, encs = current_claim_items(spark, odd_dir), encounters(spark, odd_dir)
     anchors = [dt.date(2020, 12, 1), MARCH]
-    months = forecast.service_months(current, encs, dt.date(2020, 7, 1), MARCH)
+    span = dt.date(2020, 7, 1), MARCH
+    months = forecast.claim_months(current, *span).unionByName(forecast.encounter_months(encs, *span), allowMissingColumns=True)
     found = forecast.service_features(months, anchors).fillna(0)
     for anchor in anchors:
         spend = features.flag_spend_pivot(current, anchor)

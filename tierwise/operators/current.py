@@ -29,5 +29,7 @@ def current_claims(claims: DataFrame) -> DataFrame:
 
 
 def distinct_encounters(encounters: DataFrame) -> DataFrame:
-    """One row per encounter_id (repeats of an encounter are copies)."""
-    return encounters.dropDuplicates(["encounter_id"])
+    """One row per encounter_id (repeats of an encounter are copies).
+
+    The service date is a grouping column too, so that Spark can move a filter on it down to the scan."""
+    return encounters.dropDuplicates(["encounter_id", "service_date"])

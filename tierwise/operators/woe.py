@@ -11,15 +11,14 @@ Bins are left-closed: with cuts c1 < c2 < ... bin 1 is (-inf, c1), bin 2 is
 
 Counting runs as one aggregation over all variables at once (the table is
 unpivoted to (variable, bin) rows; the map side pre-aggregates).  Fitting
-cuts uses one ``approxQuantile`` pass for fine candidate cuts and then a
-greedy split search on the driver over the per-fine-bin counts, which are at
+cuts uses one ``approxQuantile`` pass for fine candidate cuts and then finds the best
+cutting on the driver from the per-fine-bin counts, which are at
 most (variables x candidates) rows whatever the data size.  Applying a WOE
 table is a CASE expression per variable: no join, no shuffle.
 """
 
 from __future__ import annotations
 
-import bisect
 import math
 from collections.abc import Sequence
 
@@ -96,68 +95,62 @@ def apply_woe(df: DataFrame, table_rows: Sequence, cuts: dict[str, Sequence[floa
     return out.drop(*cuts) if drop else out
 
 
-def _iv(bins: Sequence[tuple[int, int]], P: int, N: int) -> float:
-    total = 0.0
-    for pos, neg in bins:
-        sp = (pos if pos else ZERO_COUNT) / P
-        sn = (neg if neg else ZERO_COUNT) / N
-        total += (sp - sn) * math.log(sp / sn)
-    return total
+def bin_value(pos: int, neg: int, P: int, N: int) -> float:
+    """What a bin adds to the information value."""
+    sp, sn = (pos or ZERO_COUNT) / P, (neg or ZERO_COUNT) / N
+    return (sp - sn) * math.log(sp / sn)
+
+
+def best_bins(cells: Sequence[tuple[int, int]], max_bins: int = 8, min_share: float = 0.05) -> list[tuple[float, list[int]]]:
+    """For each number of bins from 1 up to ``max_bins``, the greatest information value and where its later bins begin.
+
+    ``cells`` holds (pos, neg) of neighbouring fine bins; a bin is a run of cells with at least ``min_share`` of the rows.
+    The best cutting of the first cells into k bins is the best cutting of fewer cells into k - 1 bins and one bin more, so all
+    cuttings are covered without trying each.  Numbers of bins that cannot be had are left out.
+    """
+    before = [(0, 0)]
+    for pos, neg in cells:
+        before.append((before[-1][0] + pos, before[-1][1] + neg))
+    P, N = before[-1]
+    if not P or not N:
+        return []
+    least = min_share * (P + N)
+    value = {(i, j): bin_value(before[j][0] - before[i][0], before[j][1] - before[i][1], P, N)
+             for j in range(1, len(before)) for i in range(j) if sum(before[j]) - sum(before[i]) >= least}
+    found, best = [], {0: (0.0, [])}
+    for _ in range(max_bins):
+        longer = {}
+        for (i, j), own in value.items():
+            if i in best and (j not in longer or best[i][0] + own > longer[j][0]):
+                longer[j] = (best[i][0] + own, [*best[i][1], i])
+        best = longer
+        if len(cells) in best:
+            total, begins = best[len(cells)]
+            found.append((total, begins[1:]))
+    return found
 
 
 def fit_cuts(df: DataFrame, label: str, variables: Sequence[str], max_bins: int = 8,
              min_share: float = 0.05, min_gain: float = 0.1, candidates: int = 20,
              relative_error: float = 1e-4) -> dict[str, list[float]]:
-    """Choose cuts per variable by greedy binary splitting to maximise IV.
+    """Choose the cuts of each variable that give the greatest information value for their number.
 
     Candidates are the fine quantile cuts of each variable (``candidates``
     equal-share cuts from one ``approxQuantile`` call over all variables).
-    Splitting stops at ``max_bins`` bins, when no split keeps every bin at
-    ``min_share`` of the rows, or when the best split raises IV by less than
-    ``min_gain`` (relative).
+    Another bin is added as long as the best cutting with it has an information value
+    greater by ``min_gain`` (relative); there are at most ``max_bins``, each with ``min_share`` of the rows.
     """
     probs = [i / candidates for i in range(1, candidates)]
     quantiles = df.approxQuantile([v for v in variables], probs, relative_error)
     fine = {v: sorted(set(float(q) for q in qs if q is not None)) for v, qs in zip(variables, quantiles)}
     counts = bin_counts(df, label, {v: fine[v] for v in variables}).collect()
-    tot = df.agg(F.count(F.when(F.col(label) == 1, True)).alias("P"),
-                 F.count(F.when(F.col(label) == 0, True)).alias("N")).first()
-    P, N = tot["P"], tot["N"]
     result: dict[str, list[float]] = {}
     for v in variables:
-        cuts = fine[v]
         per_bin = {int(r["bin"]): (int(r["pos"]), int(r["neg"])) for r in counts if r["variable"] == v}
-        cells = [per_bin.get(b, (0, 0)) for b in range(1, len(cuts) + 2)]
-        n_rows = sum(p + q for p, q in cells)
-        chosen: list[int] = []  # indices into cuts
-
-        def bins_for(idx: list[int]) -> list[tuple[int, int]]:
-            edges = [0, *[i + 1 for i in sorted(idx)], len(cells)]
-            return [(sum(c[0] for c in cells[a:b]), sum(c[1] for c in cells[a:b])) for a, b in zip(edges, edges[1:])]
-
-        current_iv = _iv(bins_for(chosen), P, N) if P and N else 0.0
-        while len(chosen) + 1 < max_bins and P and N:
-            best = None
-            for i in range(len(cuts)):
-                if i in chosen:
-                    continue
-                trial = sorted(chosen + [i])
-                bins = bins_for(trial)
-                if min(p + q for p, q in bins) < min_share * n_rows:
-                    continue
-                iv = _iv(bins, P, N)
-                if best is None or iv > best[0]:
-                    best = (iv, i)
-            if best is None:
+        chosen = (0.0, [])
+        for i, option in enumerate(best_bins([per_bin.get(b, (0, 0)) for b in range(1, len(fine[v]) + 2)], max_bins, min_share)):
+            if i and option[0] < chosen[0] * (1 + min_gain):
                 break
-            if current_iv > 0 and (best[0] - current_iv) / current_iv < min_gain:
-                break
-            chosen.append(best[1])
-            current_iv = best[0]
-        result[v] = [cuts[i] for i in sorted(chosen)]
+            chosen = option
+        result[v] = [fine[v][begin - 1] for begin in chosen[1]]
     return result
-
-
-def bin_of(value: float, cuts: Sequence[float]) -> int:
-    """Python twin of :func:`bin_index` (for small driver-side checks)."""
-    return bisect.bisect_right(list(cuts), value) + 1
