@@ -288,6 +288,56 @@ def test_pages_keep_their_rows(spark):
     assert sorted(r.text for r in pagetext.extract_text(pages).collect()) == ["", "Hi", "Hi"]
 
 
+# Names that the operators use for columns of their own.
+HELPERS = ["epochs", "source_size", "copies", "key", "row", "document", "positions", "text_id", "spans", "found", "place", "score",
+           "root", "n", "_size", "_tie", "_text", "_group"]
+
+
+def test_extra_columns_may_have_any_name(spark, docs):
+    wide = docs.withColumns({name: F.lit(f"own {name}") for name in HELPERS})
+    benchmark = spark.createDataFrame([("a", " ".join(BASE[30:45]))], "item_id string, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, quality int")
+    results = {
+        "mix": (mixing.take_mix, {"source_size", "copies"}), "lines": (linededup.drop_repeated_lines, set()),
+        "repeats": (repeats.find_repeats, set()), "kept": (repeats.remove_repeats, set()),
+        "near": (neardup.keep_one_of_each, set()), "shards": (lambda d: sharding.shard_documents(d, 3), set()),
+        "clean": (lambda d: decontaminate.remove_contaminated(d, benchmark), set()), "good": (lambda d: quality.keep_good(d, labels), {"score"}),
+    }
+    for name, (run, replaced) in results.items():
+        found = run(wide).collect()
+        assert found, name
+        assert all(r[c] == f"own {c}" for r in found for c in HELPERS if c not in replaced), name
+
+
+def test_classifier_without_anything_to_learn_from(spark, docs, nothing):
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    for known in (nothing, docs.filter("doc_id IS NULL"), docs.filter(quality.held_out())):
+        scored = quality.score_quality(docs, quality.fit_quality(known, labels)).collect()
+        assert len(scored) == docs.count() and all(0 <= r.score <= 1 for r in scored)
+    assert quality.score_quality(nothing, quality.fit_quality(docs, labels)).count() == 0
+
+
+def test_equal_texts_share_a_place_on_the_curve(spark):
+    rows = [(f"text {i // 4}", f"s{i % 4}", None if i % 3 else "en", i) for i in range(400)]
+    table = spark.createDataFrame(rows, "text string, source string, lang string, size int")
+    found = sharding.with_shared_place(table, "text", ["source", "lang"])
+    assert found.columns == table.columns and found.count() == 400
+    assert found.groupBy("text").agg(F.countDistinct(F.struct("source", "lang")).alias("n")).filter("n > 1").count() == 0
+    sharded = sharding.shard_by_curve(found, ["source", "lang"], 8, [F.xxhash64("text"), F.col("size")])
+    parted = sharded.groupBy("text").agg(F.countDistinct("shard").alias("n")).filter("n > 1").count()
+    assert parted <= 7
+
+
+def test_special_tokens_in_any_case(tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, encoder, pick = Tokenizer.from_file(path), tokenfile.CachedEncoder(path), random.Random(3)
+    added = [t.content for t in whole.get_added_tokens_decoder().values()]
+    for _ in range(200):
+        parts = [pick.choice([*added, "<|", "|>", "Word", "word's", " ", "  ", "\n", "x1"]) for _ in range(pick.randint(1, 12))]
+        text = "".join(pick.choice([str, str.upper, str.lower, str.title])(p) for p in parts)
+        assert encoder.encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
 def test_word_hashes_are_the_same_in_every_run():
     column = pa.array(TEXTS)
     seen = {}

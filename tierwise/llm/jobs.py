@@ -52,13 +52,16 @@ def source_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curve_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard and slot of every document along a Hilbert curve over source, language and length."""
+    """Shard and slot of every document along a Hilbert curve over source, language and length.
+
+    Equal texts share a place on the curve, so only a cut between two shards can part them."""
     docs = load(spark, data_dir, "documents")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
     small = stage(docs.select("doc_id", "source", "lang", size.alias("size"), F.octet_length("text").alias("n_bytes"),
                               F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
                               F.xxhash64("text").alias("same_text")), "shard-input")
-    ties = [F.col("same_text"), F.xxhash64("doc_id", "source", "lang")]
+    ties = [F.col("same_text"), F.xxhash64("doc_id")]
+    small = stage(sharding.with_shared_place(small, "same_text", ["source", "lang"]), "shard-places")
     sharded = sharding.shard_by_curve(small, ["source", "lang", "n_bytes"], 24, ties)
     return sharded.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))

@@ -149,9 +149,11 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = SIMILARITY) ->
     null and empty ones empty.
     """
     found = repeated_lines(documents, threshold)
-    documents = documents.drop("removed_lines").withColumn("_document", F.xxhash64("doc_id", "text"))
-    joined = documents.join(found, F.col("_document") == found.document, "left")
+    own = [c for c in documents.columns if c != "removed_lines"]
+    # The documents' own columns travel in one, so that none can clash with those of ``found``.
+    rows = documents.select(F.struct(*own).alias("row"), F.xxhash64("doc_id", "text").alias("document"))
     positions = F.coalesce("positions", F.array().cast("array<int>"))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(positions, i))
-    text = F.when(F.size(positions) > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
-    return joined.withColumn("text", text).withColumn("removed_lines", positions).drop("_document", "document", "positions")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, i: ~F.array_contains(positions, i))
+    text = F.when(F.size(positions) > 0, F.array_join(kept, "\n")).otherwise(F.col("row.text"))
+    return rows.join(found, "document", "left").select(
+        *[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in own], positions.alias("removed_lines"))

@@ -83,7 +83,9 @@ def mix_sources(documents: DataFrame, size: Column | None = None, quality: Colum
     # A uniform number above 0 from a hash of the row; the hash itself settles equal keys.
     tie = F.xxhash64(F.lit(seed), "doc_id", "source", "_size")
     uniform = (F.shiftrightunsigned("_tie", 11).cast("double") + 1) / F.lit(float(1 << 53))
-    keyed = (documents.withColumns({"_size": size, "_quality": quality}).withColumn("_tie", tie)
+    # The documents' own columns travel in one, so that none can clash with a name used here.
+    keyed = (documents.select(F.struct(*kept).alias("_row"), "doc_id", "source", size.alias("_size"), quality.alias("_quality"))
+             .withColumn("_tie", tie)
              .withColumn("_key", -F.log(uniform) / F.greatest(F.col("_quality").cast("double"), F.lit(1e-9))))
     small = stage(keyed.select("source", "_size", "_key", "_tie"), "mix-keys")
     sizes = small.groupBy("source").agg(F.sum("_size").alias("source_size"))
@@ -102,13 +104,14 @@ def mix_sources(documents: DataFrame, size: Column | None = None, quality: Colum
     plan = stage(targets.join(cuts, "_group", "left").drop("_group").withColumnRenamed("source", "_source"), "mix-plan")
 
     picked = F.coalesce(F.struct("_key", "_tie") <= F.col("_cut"), F.lit(False)).cast("int")
-    return (keyed.drop(*new).join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-            .select(*kept, F.col("_size").alias("size"), "source_size", "target",
+    return (keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
+            .select("_row.*", F.col("_size").alias("size"), "source_size", "target",
                     (F.col("epochs") + picked).alias("copies")))
 
 
 def take_mix(documents: DataFrame) -> DataFrame:
     """The mixed documents themselves, each as often as the mix takes it, with their own columns."""
     mixed = mix_sources(documents)
-    return (mixed.filter(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*documents.columns))
+    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
+    own = documents.drop("size", "source_size", "target", "copies").columns
+    return mixed.filter(F.col("copies") > 0).select(F.struct(*own).alias("row"), times.alias("copy")).select("row.*")

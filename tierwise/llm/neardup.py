@@ -248,14 +248,15 @@ def mark_near_duplicates(documents: DataFrame, threshold: float = SIMILARITY) ->
                    .select("_text", "_least", "_n", F.coalesce("root", "_text").alias("_root")), "rooted")
     totals = rooted.groupBy("_root").agg(F.min("_least").alias("class_id"), F.sum("_n").alias("class_size"))
     named = rooted.join(totals, "_root").select("_text", "class_id", "class_size")
-    return (documents.withColumn("_text", text_id).join(named, "_text")
-            .select(*documents.columns, "class_id", "class_size"))
+    # The documents' own columns travel in one, so that none can clash with a name used here.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), text_id.alias("_text"))
+    return rows.join(named, "_text").select("row.*", "class_id", "class_size")
 
 
 def keep_one_of_each(documents: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """One document of each class of near duplicates, the one with the smallest doc_id (null first)."""
     classes = near_classes(documents, threshold)
-    keyed = documents.withColumn("_text", F.md5(F.coalesce("text", F.lit(""))))
+    keyed = documents.select(F.struct(*documents.columns).alias("row"), "doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("_text"))
     rows = keyed.groupBy("_text", "doc_id").agg(F.count(F.lit(1)).alias("_n"))
     rooted = rows.join(classes, rows._text == classes.node, "left")
     kept = (rooted.groupBy(F.coalesce("root", "_text").alias("root"))
@@ -263,4 +264,4 @@ def keep_one_of_each(documents: DataFrame, threshold: float = SIMILARITY) -> Dat
             .select(F.col("k._text").alias("_kept"), F.col("k.doc_id").alias("_id"), F.col("k._n").alias("_n")))
     found = keyed.join(stage(kept, "kept"), (F.col("_text") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     repeated = found.filter("_n > 1").dropDuplicates(["doc_id", "_text"])
-    return found.filter("_n = 1").union(repeated).select(*documents.columns)
+    return found.filter("_n = 1").union(repeated).select("row.*")

@@ -157,7 +157,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample_documents: int =
 
     found = (sampled.mapInArrow(run, "doc_id long, form array<float>").join(labels, "doc_id", "left")
              .orderBy("doc_id", "form").toPandas())
-    rows = np.stack(found["form"]).astype(np.float64) if len(found) else np.zeros((0, len(KINDS) + 10))
+    rows = np.stack(found["form"]).astype(np.float64) if len(found) else form(next(texts_of(pa.array([""]))))[:0]
     return fit_positive_unlabelled(rows[(found["quality"] == 1).to_numpy(bool)], rows, prior)
 
 

@@ -243,11 +243,12 @@ def find_repeats(documents: DataFrame) -> DataFrame:
     # A text with copies repeats from end to end.
     found = stage(wanted.filter("known").select("text_id", F.lit(None).cast("array<array<long>>").alias("spans"))
                   .union(per_text), "repeats")
-    whole = F.array(F.array(F.lit(0).cast("long"), F.octet_length("text").cast("long")))
-    joined = documents.withColumn("_text", text_id).join(
-        found.withColumn("_found", F.lit(True)), F.col("_text") == found.text_id, "left")
-    return joined.select(*documents.columns, F.when(F.col("_found").isNull() | (F.octet_length("text") < LENGTH),
-                                                    F.array().cast("array<array<long>>"))
+    whole = F.array(F.array(F.lit(0).cast("long"), F.octet_length("row.text").cast("long")))
+    # The documents' own columns travel in one, so that none can clash with those of ``found``.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), text_id.alias("text_id"))
+    joined = rows.join(found.withColumn("found", F.lit(True)), "text_id", "left")
+    return joined.select("row.*", F.when(F.col("found").isNull() | (F.octet_length("row.text") < LENGTH),
+                                         F.array().cast("array<array<long>>"))
                          .otherwise(F.coalesce("spans", whole)).alias("repeats"))
 
 

@@ -73,6 +73,17 @@ def _curve_keys(documents: DataFrame, dimensions: Sequence[str], ties: Sequence[
     return {"_curve": curve_place(levels), **{f"_tie{i}": tie for i, tie in enumerate(ties)}}
 
 
+def with_shared_place(documents: DataFrame, group: str, dimensions: Sequence[str]) -> DataFrame:
+    """``documents`` where all rows of one ``group`` have the ``dimensions`` of its least row, so that they share a cell.
+
+    Only groups whose rows differ are joined back, and each is one row there."""
+    least = F.min(F.struct(*dimensions))
+    mixed = documents.groupBy(F.col(group).alias("_group")).agg(least.alias("_least"), F.max(F.struct(*dimensions)).alias("_most"))
+    joined = documents.join(mixed.filter("NOT _least <=> _most").drop("_most"), F.col(group) == F.col("_group"), "left")
+    return joined.select(*[F.when(F.col("_group").isNull(), F.col(c)).otherwise(F.col("_least")[c]).alias(c) if c in dimensions else F.col(c)
+                           for c in documents.columns])
+
+
 def shard_by_curve(documents: DataFrame, dimensions: Sequence[str], shards: int, ties: Sequence[Column]) -> DataFrame:
     """``documents`` with ``shard`` (from 0) and ``slot`` (its place in the shard, gapless from 0).
 
@@ -99,14 +110,15 @@ def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
     in one shard, so sizes differ by their number at most.
     """
     kept = [c for c in documents.columns if c not in ("shard", "slot")]
-    sized = documents.withColumn("_bytes", F.octet_length("text"))
-    same = [F.xxhash64("text"), F.xxhash64("doc_id", "source", "lang")]
-    small = stage(sized.select("source", "lang", "_bytes", same[0].alias("_text"), same[1].alias("_id")), "shard-keys")
+    # The documents' own columns travel in one, so that none can clash with a name used here.
+    sized = documents.select(F.struct(*kept).alias("_row"), "source", "lang", F.octet_length("text").alias("_bytes"),
+                             F.xxhash64("text").alias("_text"), F.xxhash64("doc_id", "source", "lang").alias("_id"))
+    small = stage(sized.drop("_row"), "shard-keys")
     keys = _curve_keys(small, ["source", "lang", "_bytes"], [F.col("_text"), F.col("_id")])
     firsts = shard_by_curve(small.withColumns(keys), ["source", "lang", "_bytes"], shards, [F.col("_text"), F.col("_id")])
     cuts = firsts.filter("slot = 0 and shard > 0").orderBy("shard").select(F.struct(*keys).alias("key"))
-    keyed = sized.withColumns({"_text": same[0], "_id": same[1]}).withColumns(keys)
+    keyed = sized.withColumns(keys)
     shard = bucket_from_bounds([r.key for r in cuts.collect()], cuts.schema["key"].dataType, F.struct(*keys))
     place = F.row_number().over(Window.partitionBy("shard").orderBy(*keys)) - 1
     return (keyed.withColumn("shard", shard.cast("int")).withColumn("slot", place.cast("long"))
-            .select(*kept, "shard", "slot"))
+            .select("_row.*", "shard", "slot"))

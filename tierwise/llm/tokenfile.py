@@ -57,7 +57,8 @@ class CachedEncoder:
 
     Fits byte-level tokenizers that lower-case, drop white space and take a run of letters as one word:
     such runs go straight to the vocabulary's merges, other words through the whole tokenizer.
-    Texts with characters that could combine or fold across that rule are encoded whole.
+    Texts with characters that could combine or fold across that rule are encoded whole, and so are those that
+    hold a token found before lower-casing, such as an end mark, in whatever case.
     The cache is emptied when it holds ``KNOWN_WORDS`` words.
     """
 
@@ -68,6 +69,8 @@ class CachedEncoder:
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.merge = self.tokenizer.model.tokenize
         self.letters = _ByteLetters()
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self._forget()
 
     def _forget(self) -> None:
@@ -105,7 +108,7 @@ class CachedEncoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
-        if _beyond_latin.search(text):
+        if _beyond_latin.search(text) or self.added.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         if len(self.words) > KNOWN_WORDS:
             self._forget()
