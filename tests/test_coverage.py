@@ -1,11 +1,11 @@
-"""Spend outside the register's validity periods, and dates that reach the scan."""
+"""Spend outside the register's validity periods, hospital stays, and dates that reach the scan."""
 
 import datetime as dt
 
 import pytest
 
 from tests.conftest import check_against_sql
-from tierwise.plans import coverage, features
+from tierwise.plans import coverage, features, stays
 from tierwise.plans.common import encounters
 
 
@@ -15,6 +15,12 @@ def test_gap_spend_matches_sql(spark, request, folder):
     check_against_sql(coverage.coverage_gap_spend_job(spark, path), coverage.COVERAGE_GAP_SPEND_SQL, path)
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_stays_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    check_against_sql(stays.hospital_readmissions_job(spark, path), stays.HOSPITAL_READMISSIONS_SQL, path)
+
+
 def test_gaps_between_overlapping_and_adjoining_rows(spark):
     def day(n):
         return dt.date(2021, 1, 1) + dt.timedelta(n)

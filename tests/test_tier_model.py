@@ -1,10 +1,13 @@
 """Tier model: exact resampling laws, cross-validation, scoring and the
 save/load round trip, checked against brute-force recomputation."""
 
+import itertools
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierwise.operators.boosting import probabilities, put_in_bins
 from tierwise.plans import tiermodel as tm
 from tierwise.plans.features import blended_for
 
@@ -178,3 +181,43 @@ def test_scores_are_published_anew_on_every_call(spark, data_dir, fitted):
     other = fitted.scores.limit(1)
     tm.publish(other, fitted.scores_table)
     assert tm.tier_score_publish_job(spark, data_dir).count() == fitted.scores.count() > 1
+
+
+def test_reasons_add_up_to_the_score(spark, data_dir, fitted):
+    found = tm.tier_score_reasons_job(spark, data_dir).toPandas()
+    assert sorted(found.pred_alto_risco) == pytest.approx(sorted(r.pred_alto_risco for r in fitted.scores.collect()), abs=1e-12)
+    assert found.typical.nunique() == 1
+    assert np.allclose(found.typical + found[tm.REASONS].sum(axis=1), found.pred_alto_risco, atol=1e-9)
+    assert (found[tm.REASONS].abs().max() > 0).all()
+
+
+def test_reasons_are_mean_effects_over_all_orders(fitted):
+    booster, means = fitted.model.booster, tm.Standardizer(tm.NUMERIC).fit(fitted.rows.filter("split = 'train'")).means
+    typical = np.array([means.get(f, 0.0) for f in booster.features])
+    groups = np.array([tm.reason_of(f) for f in booster.features])
+    row = fitted.rows.limit(1)
+    own = np.array(row.select(F.array(*[v.cast("double") for v in tm.feature_values(fitted.model.dummies)])).first()[0], float)
+    got = tm.score_reasons(fitted.model, row, fitted.rows.filter("split = 'train'")).first()
+
+    def chance(x):
+        return probabilities(put_in_bins(x[None], booster.edges), booster.rounds, booster.start)[0, 0]
+
+    effects = np.zeros(5)
+    for order in itertools.permutations(range(5)):
+        x = typical.copy()
+        for g in order:
+            before = chance(x)
+            x[groups == g] = own[groups == g]
+            effects[g] += (chance(x) - before) / 120
+    assert [got[r] for r in tm.REASONS] == pytest.approx(effects.tolist(), abs=1e-12)
+
+
+def test_tuning_finds_the_least_loss(spark, fitted, tmp_path):
+    table = tm.tune(spark, fitted.train_folds, f"{tmp_path}/best", depths=(1, 2)).toPandas()
+    assert len(table) == 30 and table.best.sum() == 1
+    best = table[table.best].iloc[0]
+    assert best.log_loss == table.log_loss.min() < np.log(3)
+    saved = tm.TierModel.load(spark, f"{tmp_path}/best").booster
+    assert len(saved.rounds) == best.rounds and len(saved.rounds[0][0].feature) == 2 ** (best.depth + 1) - 1
+    known = tm.losses_by_round(fitted.train_folds, tm.fit_tier_models(fitted.train_folds, rounds=1, depth=2)).first()
+    assert known.log_loss == pytest.approx(table[(table.depth == 2) & (table.rounds == 1)].log_loss.item())

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,11 +128,12 @@ def feature_values(dummies: Sequence[str]) -> list[Column]:
     return [*map(F.col, NUMERIC), *[F.coalesce(F.col(c) == level, F.lit(False)).cast("int") for c, level in levels]]
 
 
-def fit_tier_models(train_folds: DataFrame) -> list[TierModel]:
+def fit_tier_models(train_folds: DataFrame, rounds: int = 15, depth: int = 6) -> list[TierModel]:
     """A model without each fold in turn, then one of all training rows; all are fitted in the same passes."""
     dummies = [name for name, _ in dummy_columns({c: learn_levels(train_folds, c) for c in CATEGORIES})]
     rows = downsampled_without(train_folds, LABEL, "fold", FOLDS, FINGERPRINT, UNDER_RATIO, BALANCE_SEED)
-    fitted = fit_boosters(rows, [*NUMERIC, *dummies], LABEL, CLASSES, feature_values(dummies), F.col("learns"), FOLDS + 1)
+    fitted = fit_boosters(rows, [*NUMERIC, *dummies], LABEL, CLASSES, feature_values(dummies), F.col("learns"), FOLDS + 1,
+                          rounds, depth)
     return [TierModel(booster) for booster in fitted]
 
 
@@ -155,6 +156,52 @@ def cross_validated(train_folds: DataFrame, models: list[TierModel]) -> DataFram
     return reduce(DataFrame.unionByName, parts).select(ID, "fold", LABEL, *PROB_COLUMNS, "pred_class")
 
 
+def losses_by_round(train_folds: DataFrame, models: list[TierModel]) -> DataFrame:
+    """(rounds, log_loss): the cross-validated loss after each number of boosting rounds, from one set of fitted models."""
+    parts = []
+    for i, model in enumerate(models[:FOLDS], 1):
+        chances = model.booster.chances_by_round(feature_values(model.dummies), F.col(LABEL))
+        parts.append(train_folds.filter(F.col("fold") == i).select(F.posexplode(chances).alias("round", "p")))
+    return reduce(DataFrame.unionByName, parts).groupBy((F.col("round") + 1).alias("rounds")).agg(
+        F.avg(-F.log(F.greatest("p", F.lit(1e-15)))).alias("log_loss"))
+
+
+def tune(spark: SparkSession, train_folds: DataFrame, folder: str, depths: Sequence[int] = (2, 4, 6)) -> DataFrame:
+    """(depth, rounds, log_loss, best) of every setting; the model with the best one is saved in ``folder``.
+
+    Rounds build on one another, so one fit for each depth gives the losses of all numbers of rounds, and the best
+    model is the final one of its depth without its later rounds."""
+    models = {depth: fit_tier_models(train_folds, depth=depth) for depth in depths}
+    rows = [(depth, r.rounds, r.log_loss) for depth, own in models.items() for r in losses_by_round(train_folds, own).collect()]
+    best = min(rows, key=lambda r: (r[2], r[1], r[0]), default=None)
+    if best:
+        booster = models[best[0]][-1].booster
+        TierModel(replace(booster, rounds=booster.rounds[:best[1]])).save(spark, folder)
+    return spark.createDataFrame([(*r, r == best) for r in rows], "depth int, rounds int, log_loss double, best boolean")
+
+
+REASONS = ["d0", "d1", "d6", "clinical", "register"]
+
+
+def reason_of(feature: str) -> int:
+    """The place in ``REASONS`` of the group that a feature belongs to."""
+    if feature.startswith(("d0_", "d1_")):
+        return REASONS.index(feature[:2])
+    return REASONS.index("d6" if feature.startswith("d6_gasto") else "clinical" if feature.startswith("d6_") else "register")
+
+
+def score_reasons(model: TierModel, rows: DataFrame, train: DataFrame) -> DataFrame:
+    """How much spend, clinical counts and register data each raise or lower every row's probability of high risk.
+
+    Typical values are the training rows' means and the categories' base levels."""
+    means = Standardizer(NUMERIC).fit(train).means
+    features = model.booster.features
+    found = model.booster.reasons(feature_values(model.dummies), [reason_of(f) for f in features],
+                                  [means[f] if f in means else 0.0 for f in features], CLASSES[0])
+    names = [PROB_COLUMNS[0], "typical", *REASONS]
+    return rows.select(ID, found.alias("_found")).select(ID, *[F.col("_found")[i].alias(n) for i, n in enumerate(names)])
+
+
 # ---------------------------------------------------------------------------
 # one run over a data set
 
@@ -296,3 +343,14 @@ def tier_model_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's share of the gain of all splits of the final model."""
     shares = run_for(spark, data_dir).model.booster.importance()
     return spark.createDataFrame([(f, float(share)) for f, share in shares.items()], "feature string, importance double")
+
+
+def tier_score_reasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    fitted = run_for(spark, data_dir)
+    return score_reasons(fitted.model, fitted.rows, fitted.rows.filter(F.col("split") == "train"))
+
+
+def tier_model_tuning_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = stage(split_rows(blended_for(spark, data_dir)), "tier-split")
+    train_folds = stage(fold_rows(rows.filter(F.col("split") == "train")), "tier-folds")
+    return tune(spark, train_folds, f"{table_root(spark)}/tier_model/tuned-{uuid.uuid4().hex[:12]}")
