@@ -1,13 +1,10 @@
-"""Column-set helpers: choosing columns by name pattern, prefixing, zero fill."""
+"""Choosing columns by name pattern."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 
 def matching(columns: Iterable[str], prefix: str | None = None, pattern: str | None = None,
              ignore_case: bool = False) -> list[str]:
@@ -25,15 +22,3 @@ def matching(columns: Iterable[str], prefix: str | None = None, pattern: str | N
             continue
         out.append(c)
     return out
-
-
-def prefixed(df: DataFrame, prefix: str, keep: Iterable[str] = ()) -> DataFrame:
-    """Rename every column not in ``keep`` to ``prefix + name``."""
-    keep = set(keep)
-    return df.withColumnsRenamed({c: prefix + c for c in df.columns if c not in keep})
-
-
-def zero_fill(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Replace NULL by 0 in ``columns``, keeping each column's type."""
-    types = dict(df.dtypes)
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(types[c])) for c in columns})

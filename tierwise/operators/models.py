@@ -48,9 +48,11 @@ def fit_logistic(train: DataFrame, features: Sequence[str], label: str, predicti
     """Fit the logistic pipeline; raise :class:`SeparationError` when the
     fitted probabilities reproduce the labels exactly (no finite MLE).
 
-    Constant and linearly dependent predictors are left out of the fit."""
+    Constant and linearly dependent predictors are left out of the fit.  Rows with a missing value are
+    an error: leave them out, or fill them, before."""
     features = independent_features(rows=train, features=features)
-    rows = train.select(*features, F.col(label).cast("double").alias(label)).na.drop()
+    rows = train.select(*[F.coalesce(F.col(c).cast("double"), F.raise_error(F.lit(f"{c} is missing in some rows")).cast("double"))
+                          .alias(c) for c in [*features, label]])
     model = logistic_pipeline(features, label, prediction).fit(rows)
     glm = model.stages[-1]
     deviance = glm.summary.deviance

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_LEVELS = 1000
+
 
 def with_interaction(df: DataFrame, left: str, right: str, name: str | None = None) -> DataFrame:
     """Add the product of two numeric columns (as double)."""
@@ -57,8 +59,11 @@ def learn_levels(train: DataFrame, column: str) -> list[str]:
     """Distinct non-NULL values of a category column in binary string order.
 
     The level list of a category is small (a handful of plan or grade names),
-    so it is brought to the driver and used as literals."""
-    return sorted(r[0] for r in train.select(column).distinct().collect() if r[0] is not None)
+    so it is brought to the driver and used as literals.  A column with more than ``MOST_LEVELS`` is no category: an error."""
+    found = train.select(column).filter(F.col(column).isNotNull()).distinct().limit(MOST_LEVELS + 1).collect()
+    if len(found) > MOST_LEVELS:
+        raise ValueError(f"{column} has more than {MOST_LEVELS} different values")
+    return sorted(r[0] for r in found)
 
 
 def dummy_columns(column: str, levels: Sequence[str]) -> dict[str, F.Column]:

@@ -229,7 +229,7 @@ def tier_history(current: DataFrame, anchors: Sequence[dt.date], rows_per_bucket
 
 def period_reranks(current: DataFrame, anchor: dt.date = ANCHOR) -> DataFrame:
     """Long table of the per-period re-rankings used before blending."""
-    ranked = rerank(period_spend(current, anchor))
+    ranked = stage(rerank(period_spend(current, anchor)), "reranks")
     parts = [ranked.select(F.lit(p).alias("period"), "member_code", F.col(f"{p}_gasto").alias("spend"),
                            F.col(f"{p}_pos").alias("position"), F.col(f"{p}_pct").alias("pct"),
                            F.col(f"{p}_acumulado").alias("acumulado"))
