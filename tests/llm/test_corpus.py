@@ -272,6 +272,15 @@ def test_text_stays_in_marked_parts_that_hold_the_article(page):
         assert pagetext.main_text(page.format(f"<{tag}><p>{text}</p><p>{text}</p></{tag}>")) == f"{text}\n\n{text}"
 
 
+@pytest.mark.parametrize("name, kept", [("related-work", True), ("share-price", True), ("job-search", True), ("related", False),
+                                        ("comments-area", False), ("related-work sidebar", False)])
+def test_parts_named_for_their_topic_are_text(name, kept):
+    text = "The price of a share fell again this week, and nobody in the trade could say why that was so."
+    page = (f"<article><h1>Title</h1><p>{text}</p><p>{text}</p><section class='{name}'><h2>More</h2><p>{text}</p><p>{text}</p></section>"
+            f"<div class='share-bar'>Share: <a href='/x'>here</a></div><ul class='related-posts'><li><a href='/y'>{text}</a></ul></article>")
+    assert pagetext.main_text(page).split("\n\n") == ["Title", text, text, *["More", text, text] * kept]
+
+
 @pytest.mark.parametrize("page", ["<article>{}</article>", "<main><div>{}</div></main>",
                                   "<div><ul><li><a href='/'>Home of the site</a></ul><div>{}</div></div>"])
 def test_headings_and_all_sections_belong_to_the_article(page):

@@ -3,7 +3,7 @@
 A page is parsed into a tree (missing end tags are forgiven).  Parts that never belong to
 an article (menus, headers, footers, sidebars, forms, scripts, adverts, notices, reader
 comments) are cut.  A form, or a part that only its class, id or role marks, stays when the page's article
-or most of the text is in it.  Every node gets a density: its characters for each tag below it,
+or most of the text is in it, or when its name may be a topic and it is as dense as text.  Every node gets a density: its characters for each tag below it,
 lowered by the share of characters and tags that are links (other formatting inside a line is no tag here).  The node whose
 blocks' densities sum highest is the heart of the text.  The article is the article or main element around it, with all
 its headings and sections; a page without one gives its whole body but for parts that are mostly links.
@@ -29,6 +29,11 @@ CUT_NAME = re.compile(
     r"cookies?|disqus|footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|paywall|popup|promo|"
     r"promoted|related|replies|search|share|sharing|sidebar|social|sponsor|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE)
+# Some of these words also name what a text is about, as in "related-work" or "share-price".
+TOPIC_NAME = re.compile(r"^(?:related|share|sharing|search|social|menu)[_-]\w|\w[_-](?:related|share|sharing|search|social|menu)$", re.IGNORECASE)
+# A part so named, inside the article, is text if it has this many characters for each tag, and few in links.
+TEXT_DENSITY = 40
+MOST_LINKED = 0.2
 # An open element of these ends when one of the listed tags begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
           "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -50,11 +55,15 @@ class Node:
 class Section:
     """What stands in a form or marked part, but in no further one inside it; the page itself is the outermost."""
 
-    __slots__ = ("outer", "named", "chars", "article", "cut")
+    __slots__ = ("outer", "named", "topic", "chars", "links", "tags", "article", "cut")
 
-    def __init__(self, outer: Section | None, named: bool):
-        self.outer, self.named = outer, named
-        self.chars, self.article, self.cut = 0, False, outer is not None
+    def __init__(self, outer: Section | None, named: bool, topic: bool = False):
+        self.outer, self.named, self.topic = outer, named, topic
+        self.chars, self.links, self.tags, self.article, self.cut = 0, 0, 0, False, outer is not None
+
+    def is_text(self) -> bool:
+        """Whether a part that may be named for its topic reads like the article around it."""
+        return self.topic and self.chars >= TEXT_DENSITY * self.tags and self.links <= MOST_LINKED * self.chars
 
 
 class Tree(HTMLParser):
@@ -86,13 +95,22 @@ class Tree(HTMLParser):
         node = Node(tag, self.at, self.at.cut or tag in CUT or hidden)
         if not node.cut and (tag == "form" or names and CUT_NAME.search(names)):
             # "sidebar-left" names a sidebar, "has-sidebar" only something that has one.
-            node.section = Section(node.section, any(CUT_NAME.match(name) for name in names.split()))
+            marks = [name for name in names.split() if CUT_NAME.search(name)]
+            topic = bool(marks) and tag != "form" and all(map(TOPIC_NAME.search, marks)) and self._in_article()
+            node.section = Section(node.section, any(map(CUT_NAME.match, marks)), topic)
             self.sections.append(node.section)
         if tag in ("article", "main") and not node.cut:
             node.section.article = True
+        node.section.tags += tag not in INLINE
         self.at.parts.append(node)
         self.at = node
 
+    def _in_article(self) -> bool:
+        node = self.at
+        while node is not None and node.tag not in ("article", "main"):
+            node = node.parent
+        return node is not None
+
     def _end_head(self) -> None:
         node = self.at
         while node is not None and node.tag != "head":
@@ -113,7 +131,7 @@ class Tree(HTMLParser):
                 article = section.article and not page.article
                 # A part named for what is cut has to hold nearly all of the text, or the article and most of it.
                 needed = rest * (named if article else 9 if named else 1)
-                if section.chars > needed:
+                if section.chars > needed or section.is_text():
                     section.cut = False
                     section.outer.chars += section.chars
                     section.outer.article |= section.article and section.outer is not page
@@ -148,7 +166,9 @@ class Tree(HTMLParser):
             self._end_head()
         if not self.at.cut:
             self.at.parts.append(data)
-            if not self.at.linked:
+            if self.at.linked:
+                self.at.section.links += len(data.strip())
+            else:
                 self.at.section.chars += len(data.strip())
 
 
