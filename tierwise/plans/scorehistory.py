@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -91,6 +92,31 @@ def run_drift(runs: DataFrame) -> DataFrame:
                         F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("psi"))
 
 
+def calibrated_scores(history: DataFrame) -> DataFrame:
+    """High-risk scores as probabilities that hold, by an isotonic fit to the outcomes of all earlier runs.
+
+    A run with no outcome before it has NULL, like a missing score.  Scores are counted before the fits, so these get
+    one row for each different score and not one for each member.
+    """
+    score = F.col("pred_alto_risco")
+    usable = score.isNotNull() & ~F.isnan(score)
+    outcomes = stage(history.filter(usable & F.col("next_tier").isNotNull()).groupBy("anchor_month", score).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("next_tier") == 1).alias("high")), "score-outcomes")
+    key = ["anchor_month", "member_code", "pred_alto_risco"]
+    first = outcomes.agg(F.min("anchor_month")).first()[0]
+    later = usable & (F.col("anchor_month") > F.lit(first))
+    calibrated = history.filter(~F.coalesce(later, F.lit(False))).select(*key, F.lit(None).cast("double").alias("calibrated"))
+    # One row for each scoring run.
+    for month, in sorted(history.filter(later).select("anchor_month").distinct().collect()):
+        earlier = outcomes.filter(F.col("anchor_month") < F.lit(month)).groupBy(score).agg(
+            F.sum("n").cast("double").alias("n"), (F.sum("high") / F.sum("n")).alias("share"))
+        fit = IsotonicRegression(featuresCol="pred_alto_risco", labelCol="share", weightCol="n",
+                                 predictionCol="calibrated").fit(earlier)
+        run = fit.transform(history.filter(usable & (F.col("anchor_month") == F.lit(month))).select(*key))
+        calibrated = calibrated.unionByName(run)
+    return calibrated.withColumn("calibrated", F.when(F.col("calibrated").isNotNull(), F.least(F.greatest("calibrated", F.lit(0.0)), F.lit(1.0))))
+
+
 def _history_for(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     months = months_between(HISTORY_FIRST, HISTORY_LAST)
     tiers = stage(tier_history(current_claim_items(spark, data_dir), months), "tier-history")
@@ -106,6 +132,10 @@ def score_forecast_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_quality(stage(history, "score-history"), tiers)
 
 
+def score_calibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return calibrated_scores(stage(_history_for(spark, data_dir)[0], "score-history"))
+
+
 def score_run_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_drift(load(spark, data_dir, "score_runs"))
 

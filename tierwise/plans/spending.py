@@ -42,25 +42,45 @@ def plan_cost_monthly(current: DataFrame, register: DataFrame) -> DataFrame:
         .withColumn("cost_per_member", F.try_divide(F.col("spend").cast("double"), F.col("members"))))
 
 
-def study_spend_effect(study: DataFrame, current: DataFrame) -> DataFrame:
-    """Mean spend of study members in the 30 days before and the 30 days from their first study encounter."""
-    code = F.upper(F.trim("member_code")).alias("member")
+def member_key(column: str = "member_code") -> Column:
+    """A member code as study tables are compared: without surrounding spaces and in upper case."""
+    return F.upper(F.trim(column))
+
+
+def study_members(study: DataFrame) -> DataFrame:
+    """(member, start, study_group): each study member's first encounter day and the group they had on it."""
     first = F.min(F.struct("service_date", F.col("study_group").isNull().alias("missing"), "study_group"))
-    members = (study.filter(F.col("member_code").isNotNull() & F.col("service_date").isNotNull())
-               .groupBy(code).agg(first.alias("first"))
-               .select("member", F.col("first.service_date").alias("start"), "first.study_group"))
-    days = (current.filter(F.col("service_date").isNotNull()).groupBy(code, "service_date")
+    return (study.filter(F.col("member_code").isNotNull() & F.col("service_date").isNotNull())
+            .groupBy(member_key().alias("member")).agg(first.alias("first"))
+            .select("member", F.col("first.service_date").alias("start"), "first.study_group"))
+
+
+def daily_spend(current: DataFrame) -> DataFrame:
+    """(member, service_date, spend) over the current claim items."""
+    return (current.filter(F.col("service_date").isNotNull()).groupBy(member_key().alias("member"), "service_date")
             .agg(F.sum("paid").cast("decimal(28,2)").alias("spend")))
-    offset = F.datediff("service_date", "start")
-    near = (members.join(days, "member").withColumn("offset", offset)
+
+
+def around_start(rows: DataFrame) -> DataFrame:
+    """The rows whose service_date lies in the days before or after ``start``, with their distance as ``offset``."""
+    return (rows.withColumn("offset", F.datediff("service_date", "start"))
             .filter((F.col("offset") >= -STUDY_DAYS) & (F.col("offset") < STUDY_DAYS)))
 
-    def spent(window: Column) -> Column:
-        return F.coalesce(F.sum(F.when(window, F.col("spend"))), F.lit(0)).cast("double")
 
-    before, after = F.col("offset") < 0, F.col("offset") >= 0
-    sums = near.groupBy("member").agg(spent(before).alias("before"), spent(after).alias("after"),
-                                      F.max(before).alias("claims_before"), F.max(after).alias("claims_after"))
+def spent(window: Column) -> Column:
+    return F.coalesce(F.sum(F.when(window, F.col("spend"))), F.lit(0)).cast("double")
+
+
+BEFORE, AFTER = "offset < 0", "offset >= 0"
+
+
+def study_spend_effect(study: DataFrame, current: DataFrame) -> DataFrame:
+    """Mean spend of study members in the 30 days before and the 30 days from their first study encounter."""
+    members = study_members(study)
+    before, after = F.expr(BEFORE), F.expr(AFTER)
+    sums = around_start(members.join(daily_spend(current), "member")).groupBy("member").agg(
+        spent(before).alias("before"), spent(after).alias("after"),
+        F.max(before).alias("claims_before"), F.max(after).alias("claims_after"))
     return members.join(sums, "member", "left").groupBy("study_group").agg(
         F.count(F.lit(1)).alias("members"),
         F.count_if("claims_before").alias("claimants_before"), F.count_if("claims_after").alias("claimants_after"),

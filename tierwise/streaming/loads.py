@@ -47,7 +47,7 @@ def load_stream(spark: SparkSession, source: str, table: str, max_files_per_trig
     return reader.parquet(source).select(*schema.names)
 
 
-def _each_batch(merge: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
+def each_batch(merge: Callable[[DataFrame], object]) -> Callable[[DataFrame, int], None]:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
@@ -57,7 +57,7 @@ def _each_batch(merge: Callable[[DataFrame], object]) -> Callable[[DataFrame, in
     return run
 
 
-def _start(stream: DataFrame, handler, checkpoint: str, name: str, once: bool) -> StreamingQuery:
+def start_stream(stream: DataFrame, handler, checkpoint: str, name: str, once: bool) -> StreamingQuery:
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(handler)
     if once:
         writer = writer.trigger(availableNow=True)
@@ -69,16 +69,16 @@ def claims_stream(spark: SparkSession, source: str, tables: TableSet, checkpoint
     """Upsert claim loads into the claims table (latest loaded_at per item wins),
     quarantining rows without member or service date."""
     stream = load_stream(spark, source, "claim_items", max_files_per_trigger)
-    handler = _each_batch(lambda batch: upsert_claims(batch.sparkSession, tables, batch))
-    return _start(stream, handler, checkpoint, "claims_stream_ingest", once)
+    handler = each_batch(lambda batch: upsert_claims(batch.sparkSession, tables, batch))
+    return start_stream(stream, handler, checkpoint, "claims_stream_ingest", once)
 
 
 def month_spend_stream(spark: SparkSession, source: str, tables: TableSet, checkpoint: str,
                        max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Keep the member-by-month spend table current as claim loads arrive."""
     stream = load_stream(spark, source, "claim_items", max_files_per_trigger)
-    handler = _each_batch(lambda batch: merge_month_spend(batch.sparkSession, tables, batch))
-    return _start(stream, handler, checkpoint, "monthly_spend_stream", once)
+    handler = each_batch(lambda batch: merge_month_spend(batch.sparkSession, tables, batch))
+    return start_stream(stream, handler, checkpoint, "monthly_spend_stream", once)
 
 
 def daily_counts(encounters: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def daily_encounter_stream(spark: SparkSession, source: str, tables: TableSet, c
                            max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Daily encounter, emergency-room and paid totals, kept in streaming state."""
     counts = daily_counts(load_stream(spark, source, "encounters", max_files_per_trigger))
-    handler = _each_batch(lambda batch: replace_days(batch.sparkSession, tables, batch))
+    handler = each_batch(lambda batch: replace_days(batch.sparkSession, tables, batch))
     writer = (counts.writeStream.queryName("daily_encounter_stream").outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(handler))
     if once:
