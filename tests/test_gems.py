@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierwise.operators import resample
 from tierwise.operators.resample import downsample, stratified_folds, stratified_split
 from tierwise.plans import gems
 from tests.conftest import check_against_sql
@@ -185,3 +186,15 @@ def test_dependent_predictors_are_left_out(spark):
     table = spark.createDataFrame(rows, "a double, b double, c double, d double, y int")
     terms = {t[0]: t[1] for t in coefficient_table(fit_logistic(table, ["a", "b", "c", "d"], "y"), ["a", "b", "c", "d"])}
     assert terms["b"] is None and terms["c"] is None and terms["a"] is not None and terms["d"] is not None
+
+
+def test_cut_hashes_pick_the_first_rows_without_moving_any(spark, monkeypatch):
+    monkeypatch.setattr(resample, "LAST_ROWS", 3)  # so that a small table takes several passes
+    df = spark.range(30_000).select("id", F.when(F.col("id") % 7 == 0, None).otherwise(F.col("id") % 2).alias("k"))
+    marked = stratified_split(df, ["k"], ["id"], 0.3, seed=5)
+    assert "Exchange" not in marked._jdf.queryExecution().executedPlan().toString()
+    rows = marked.withColumn("h", resample.hash_order(["id"], 5)).toPandas()
+    for _, stratum in rows.groupby("k", dropna=False):
+        first = stratum.sort_values("h").head(int(len(stratum) * 3 // 10))
+        assert set(first.id) == set(stratum.id[stratum.split == "train"])
+    assert downsample(df.limit(0), "k", ["id"], 1.0, seed=1).count() == 0
