@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierwise.llm.pagetext import main_text
 from tierwise.llm import hardnegatives, urlrules, wordruns
 
 
@@ -154,3 +155,24 @@ def test_rules_are_filed_under_their_rarest_word(spark):
     filed = {(r.place.rule, r.word) for r in urlrules.file_by_rarest_word(rules, addresses).collect()}
     assert {("org/", "org"), ("example.org/es/", "es"), ("example.org/en/1", "en"), ("com/de/", "de"), ("net", "net")} <= filed
     assert ("ads.net/ok*/x", "ads") in filed
+
+
+def paragraphs(*numbers):
+    return [f"Paragraph {n} tells at some length how the river rose in spring, and what the town did about it." for n in numbers]
+
+
+def html(texts):
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def test_side_texts_without_marks_go_on_pages_without_article():
+    side = "<div><p>Open daily</p><p>Call us</p><p>12 Mill Lane</p></div>"
+    foot = "<div><p>Made in 2020</p><p>All rights kept</p></div>"
+    text = paragraphs(1, 2, 3, 4, 5)
+    assert main_text(f"<body>{side}<h1>The flood</h1><div>{html(text)}</div>{foot}</body>") == "\n\n".join(["The flood", *text])
+    assert main_text(f"<body>{side}{html(text)}{foot}</body>") == "\n\n".join(text)
+    # Two sections with a short list between them are one text.
+    page = (f"<body>{side}<div><div><h1>The flood</h1></div><div>{html(text[:3])}</div><ul><li>sand</li><li>boats</li></ul>"
+            f"<div><h2>Later</h2>{html(text[3:])}</div></div>{foot}</body>")
+    assert main_text(page) == "\n\n".join(["The flood", *text[:3], "sand", "boats", "Later", *text[3:]])
+    assert main_text("<div><p>Short.</p></div>") == "Short."

@@ -34,6 +34,9 @@ TOPIC_NAME = re.compile(r"^(?:related|share|sharing|search|social|menu)[_-]\w|\w
 # A part so named, inside the article, is text if it has this many characters for each tag, and few in links.
 TEXT_DENSITY = 40
 MOST_LINKED = 0.2
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# A part beside the heart is text of the same kind from this share of the least density on the path to the body.
+PATH_SHARE = 1 / 3
 # An open element of these ends when one of the listed tags begins.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
           "th": {"td", "th", "tr"}, "option": {"option"}}
@@ -206,6 +209,31 @@ def _density(node: Node, sizes: dict, body: tuple[int, int, int, int]) -> float:
     return chars / tags * math.log(chars / max(link_chars, 1) * tags / link_tags + 1) / math.log(base + math.e - 1)
 
 
+def _cut_around(node: Node, heart: Node | None, density: dict[Node, float], least: float) -> None:
+    """Cuts what stands before the first and after the last dense part of ``node``; headings just before the first stay.
+
+    Without a ``heart`` the text stands in ``node`` itself, and only whole boxes around it go."""
+    parts = [p for p in node.parts if isinstance(p, Node) and not p.cut and p.tag not in INLINE and p.tag not in VOID]
+    dense = [i for i, part in enumerate(parts) if part is heart or density[part] >= least]
+    if not dense:
+        return
+    first, last = dense[0], dense[-1]
+    while first and _is_heading(parts[first - 1]):
+        first -= 1
+    for part in parts[:first] + parts[last + 1:]:
+        part.cut = heart is not None or part.tag in ("div", "section", "table")
+
+
+def _is_heading(node: Node) -> bool:
+    """Whether a part is a heading, or a box with nothing but one."""
+    while node.tag not in HEADINGS:
+        inner = [p for p in node.parts if isinstance(p, Node) or p.strip()]
+        if len(inner) != 1 or isinstance(inner[0], str):
+            return False
+        node = inner[0]
+    return True
+
+
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; '' when there is none."""
     if not page or not page.strip():
@@ -226,10 +254,14 @@ def main_text(page: str | None) -> str:
         for node in reversed(path):
             if node.tag == tag:
                 return "\n\n".join(_blocks(node))
-    around = set(path)
+    least = PATH_SHARE * min(density[node] for node in path)
+    for node, heart in zip(path[1:], path):
+        _cut_around(node, heart, density, least)
+    if best is body:
+        _cut_around(body, None, density, least)
     for node in path[1:]:
         for part in node.parts:
-            if isinstance(part, Node) and part not in around and part.tag not in INLINE:
+            if isinstance(part, Node) and part not in path and part.tag not in INLINE:
                 chars, _, link_chars, _ = sizes[part]
                 part.cut = part.cut or 2 * link_chars > chars
     return "\n\n".join(_blocks(body))
