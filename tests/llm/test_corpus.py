@@ -240,6 +240,31 @@ def test_fuzzy_lines_compare_every_character(spark):
     assert [r.text for r in linededup.drop_repeated_lines(table).orderBy("doc_id").collect() if r.text] == kept
 
 
+def test_lines_of_one_bucket_are_compared_by_their_marks_first(spark, monkeypatch):
+    # Made up: lines of few words that all fall into one bucket, though only two of them are similar.
+    pick = random.Random(5)
+    lines = [" ".join(pick.choice(BASE) for _ in range(20)) for _ in range(60)]
+    lines.append(lines[0] + "!")
+    table = spark.createDataFrame([(line,) for line in lines], "line string").withColumn("line_id", F.xxhash64("line"))
+    monkeypatch.setattr(linededup, "line_buckets", lambda rows: rows.select("line_id", F.lit(1).alias("bucket")))
+    staged, stage = {}, linededup.stage
+    monkeypatch.setattr(linededup, "stage", lambda df, name: staged.setdefault(name, stage(df, name)) if name == "line-texts" else stage(df, name))
+    roots = {r.node: r.root for r in linededup.line_classes(table).collect()}
+    ids = {r.line: r.line_id for r in table.collect()}
+    assert roots[ids[lines[0]]] == roots[ids[lines[-1]]] and len(set(roots.values())) == 60
+    marks = staged["line-texts"].select("line_id", "mark")
+    pairs = marks.toDF("a", "mark_a").crossJoin(marks.toDF("b", "mark_b")).filter("a < b")
+    assert pairs.filter(linededup.may_be_similar("mark_a", "mark_b", 0.8)).count() == 1
+
+
+def test_lines_without_a_partner_are_not_written(spark, monkeypatch):
+    staged, stage = [], linededup.stage
+    monkeypatch.setattr(linededup, "stage", lambda df, name: staged.append(stage(df, name)) or staged[-1])
+    table = spark.createDataFrame([(" ".join(prose(n, 20)),) for n in range(20, 40)], "line string")
+    assert linededup.line_classes(table.withColumn("line_id", F.xxhash64("line"))).count() == 0
+    assert sum(t.count() for t in staged) == 0
+
+
 def test_near_duplicates_share_a_class(docs, nothing):
     rows = neardup.mark_near_duplicates(docs).collect()
     classes = {r.doc_id: r.class_id for r in rows}
