@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tierwise.functions.periods import add_months
+from tierwise.operators.ranked import asc, sample_bounds
 from tierwise.plans import risk
 from tierwise.plans.common import current_claim_items
 from tests.conftest import check_against_sql, rows_of_spark
@@ -60,3 +61,10 @@ def test_a_rank_exactly_on_a_cut_is_within_it(spark):
     rows = [member("on", 3, 4), member("above", 3 * 10**19 + 1, 4 * 10**19), member("high", 9, 10), member("last", 10, 10)]
     got = {r.member_code: r.target for r in risk.blend(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"on": 1, "above": 2, "high": 2, "last": 3}
+
+
+def test_large_rankings_are_spread_over_tasks(spark):
+    bounds, _ = sample_bounds(spark.range(500_000), [asc("id")])
+    assert len(bounds) == 4
+    sizes = [after - before for before, after in zip([0, *[b[0] for b in bounds]], [*[b[0] for b in bounds], 500_000])]
+    assert max(sizes) < 250_000
