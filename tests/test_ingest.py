@@ -4,6 +4,7 @@ batch boundaries, batch order or number of replays."""
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tierwise.plans import ingest
 from tierwise.sources import buckets
 from tierwise.sources.buckets import BucketStore
 from tierwise.sources.tables import SCHEMAS, load
+from tierwise.streaming import loads
 from tests.conftest import check_against_sql, rows_of_spark, rows_of_sql, duck
 
 CASES = [
@@ -132,6 +134,19 @@ def test_a_small_load_reads_and_writes_only_its_buckets(spark, odd_dir, monkeypa
     assert current.count() == read_count(spark, odd_dir)
 
 
+def test_stream_loads_wait_until_merging_pays_off(spark):
+    root = tempfile.mkdtemp(prefix="tierwise-waiting-")
+    schema = SCHEMAS["claim_items"]
+    # Made-up items for the test: every load brings a new one and corrects item 0.
+    for i in range(5):
+        rows = [(item, "A", dt.date(2021, 1, 1), Decimal(i), "N", "N", "p", None, dt.datetime(2021, 1, 1 + i)) for item in (0, i + 1)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/feed")
+    tables = ingest.TableSet(f"{root}/tables")
+    loads.claims_stream(spark, f"{root}/feed", tables, f"{root}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    assert len(os.listdir(tables["claim_items"])) == 3  # merged after the first, second and fourth load
+    assert {r.item_id: int(r.paid) for r in ingest.read_claims(spark, tables).collect()} == {0: 4, 1: 0, 2: 1, 3: 2, 4: 3, 5: 4}
+
+
 def read_count(spark, folder):
     return len(rows_of_sql(duck(folder), ingest.CLAIMS_INGEST_SQL, ["item_id"]))
 

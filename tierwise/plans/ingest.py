@@ -45,6 +45,9 @@ MONTH_SPEND_SCHEMA = T.StructType([
 # As stored: spend counts a missing amount as 0, and ``priced`` the items that have one.
 MONTH_SUMS = T.StructType([*MONTH_SPEND_SCHEMA.fields, T.StructField("priced", T.LongType())])
 
+# What the sums need of an item.
+MONTH_ITEMS = T.StructType([SCHEMAS["claim_items"][c] for c in ("item_id", "member_code", "service_date", "paid", "loaded_at")])
+
 
 @dataclass(frozen=True)
 class TableSet:
@@ -70,20 +73,25 @@ CURRENT, SUPERSEDED, QUARANTINED = "current", "superseded", "quarantined"
 
 def merge_load(spark: SparkSession, tables: TableSet, name: str, batch: DataFrame, key: str,
                mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add a load to the table ``name`` and return its current rows.
+    """Add a load to the table ``name`` and return its current rows."""
+    store = BucketStore(spark, tables.root)
+    add_load(store, name, stage(batch, f"{name}-load"), key, mark)
+    store.commit()
+    return read_state(BucketStore(spark, tables.root), name, batch.schema)
+
+
+def add_load(store: BucketStore, name: str, batch: DataFrame, key: str, mark: Callable[[DataFrame], DataFrame]) -> None:
+    """Add a load to the table ``name`` of ``store``, without a commit.
 
     ``mark`` gets all rows of the touched buckets and returns each different one with its ``load_state``."""
-    store = BucketStore(spark, tables.root)
-    batch = stage(batch, f"{name}-load")
     buckets = store.touched(name, batch, key)
     rows = store.read(name, batch.schema, buckets).unionByName(batch)
-    store.commit({name: (mark(rows).select(*batch.columns, STATE.name), key, buckets)})
-    return read_state(spark, tables, name, batch.schema)
+    store.replace(name, mark(rows).select(*batch.columns, STATE.name), key, buckets)
 
 
-def read_state(spark: SparkSession, tables: TableSet, name: str, schema: T.StructType, state: str = CURRENT) -> DataFrame:
+def read_state(store: BucketStore, name: str, schema: T.StructType, state: str = CURRENT) -> DataFrame:
     """The rows of a loaded table that are in one state."""
-    rows = BucketStore(spark, tables.root).read(name, T.StructType([*schema.fields, STATE]))
+    rows = store.read(name, T.StructType([*schema.fields, STATE]))
     return rows.filter(F.col(STATE.name) == state).drop(STATE.name)
 
 
@@ -115,11 +123,20 @@ def upsert_claims(spark: SparkSession, tables: TableSet, batch: DataFrame) -> Da
     """
     schema = SCHEMAS["claim_items"]
     return merge_load(spark, tables, "claim_items", batch.select(*schema.names), "item_id",
-                      lambda rows: mark_versions(rows, "item_id", "loaded_at", claim_is_valid()))
+                      mark_claims)
+
+
+def mark_claims(rows: DataFrame) -> DataFrame:
+    return mark_versions(rows, "item_id", "loaded_at", claim_is_valid())
+
+
+def add_claims(store: BucketStore, batch: DataFrame) -> None:
+    add_load(store, "claim_items", batch, "item_id", mark_claims)
 
 
 def read_claims(spark: SparkSession, tables: TableSet, state: str = CURRENT) -> DataFrame:
-    return read_state(spark, tables, "claim_items", SCHEMAS["claim_items"], state)
+    schema = SCHEMAS["claim_items"]
+    return read_state(BucketStore(spark, tables.root).merge_waiting(schema, add_claims), "claim_items", schema, state)
 
 
 def claims_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,19 +232,24 @@ def with_service_month(items: DataFrame) -> DataFrame:
 
 
 def merge_month_spend(spark: SparkSession, tables: TableSet, batch: DataFrame) -> DataFrame:
-    """Merge one load into the item table and the member-by-month spend table.
+    """Merge one load into the item table and the member-by-month spend table, and return the latter."""
+    store = BucketStore(spark, tables.root)
+    add_month_spend(store, stage(batch.select(*MONTH_ITEMS.names), "items-load"))
+    store.commit()
+    return read_month_spend(spark, tables)
+
+
+def add_month_spend(store: BucketStore, batch: DataFrame) -> None:
+    """Merge one load into both tables of ``store``, without a commit.
 
     A month's sums change by what the load's items add and by what their earlier versions had added (a
     correction may also move an item to another month).  So only the buckets of those items and of the
     months they are in are read and written.  Both tables change in one commit: a load that is repeated after a
     stop is counted once.
     """
-    store = BucketStore(spark, tables.root)
-    schema = SCHEMAS["claim_items"]
-    batch = stage(batch.select(*schema.names), "items-load")
     buckets = store.touched("items", batch, "item_id")
-    old = store.read("items", schema, buckets)
-    items = stage(latest_version(old.unionByName(batch), "item_id"), "merged-items")
+    old = store.read("items", MONTH_ITEMS, buckets)
+    items = store.replace("items", latest_version(old.unionByName(batch), "item_id"), "item_id", buckets)
 
     def sums(rows: DataFrame, sign: int) -> DataFrame:
         paid = F.coalesce("paid", F.lit(0).cast("decimal(18,2)"))
@@ -242,13 +264,12 @@ def merge_month_spend(spark: SparkSession, tables: TableSet, batch: DataFrame) -
     change = stage(total(sums(items, 1).unionByName(sums(old, -1))).filter("spend != 0 OR items != 0 OR priced != 0"), "month-change")
     months = store.touched("month_spend", change, "member_code")
     updated = total(store.read("month_spend", MONTH_SUMS, months).unionByName(change)).filter("items > 0")
-    store.commit({"items": (items, "item_id", buckets), "month_spend": (updated, "member_code", months)})
-    return read_month_spend(spark, tables)
+    store.replace("month_spend", updated, "member_code", months)
 
 
 def read_month_spend(spark: SparkSession, tables: TableSet) -> DataFrame:
     """Spend and items per member and month; spend is NULL where no item has an amount."""
-    rows = BucketStore(spark, tables.root).read("month_spend", MONTH_SUMS)
+    rows = BucketStore(spark, tables.root).merge_waiting(MONTH_ITEMS, add_month_spend).read("month_spend", MONTH_SUMS)
     return rows.withColumn("spend", F.when(F.col("priced") > 0, F.col("spend"))).select(*MONTH_SPEND_SCHEMA.names)
 
 

@@ -2,8 +2,8 @@
 
 What a member's month costs changes with every load: new items add to it, and a correction takes back what the item's earlier
 version had added, in whatever month that was.  Three bucketed tables keep this history: the versions of
-every item, the changes to each member's months by load time, and the alerts.  A micro-batch reads and writes only the buckets of its items and their
-members, all in one commit.  Alerts follow from the whole history of changes, so late rows, copies, batch boundaries and
+every item, the changes to each member's months by load time, and the alerts.  New loads wait beside
+them until merging pays off, and readers count them in; a merge reads and writes only the buckets of its items and their members, all in one commit.  Alerts follow from the whole history of changes, so late rows, copies, batch boundaries and
 restarts make no difference, and an alert outlives the corrections that bring the sum down.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,31 +71,30 @@ def first_alerts(changes: DataFrame, limit: Decimal = LIMIT) -> DataFrame:
             .agg(F.min("loaded_at").alias("alerted_at"), F.min_by("spend", "loaded_at").alias("spend")))
 
 
-def merge_alerts(spark: SparkSession, tables: TableSet, batch: DataFrame, limit: Decimal = LIMIT) -> DataFrame:
-    """Take in one load of claim items and return all alerts so far."""
-    store = BucketStore(spark, tables.root)
-    batch = batch.select(*VERSIONS.names)
+def add_alerts(store: BucketStore, batch: DataFrame, limit: Decimal = LIMIT) -> None:
+    """Merge one load of item versions into the three tables of ``store``, without a commit."""
     items = store.touched("versions", batch, "item_id")
     old = store.read("versions", VERSIONS, items)
-    versions = stage(old.unionByName(batch).dropDuplicates(["item_id", "loaded_at"]), "item-versions")
+    versions = store.replace("versions", old.unionByName(batch).dropDuplicates(["item_id", "loaded_at"]), "item_id", items)
     taken_back = spend_changes(old).withColumn("spend", (-F.col("spend")).cast(MONTH_SPEND))
     change = stage(total_changes(spend_changes(versions).unionByName(taken_back)), "spend-changes")
     members = {name: store.touched(name, change, "member_code") for name in ("changes", "alerts")}
-    changes = stage(total_changes(store.read("changes", CHANGES, members["changes"]).unionByName(change)), "spend-changes")
-    store.commit({"versions": (versions, "item_id", items), "changes": (changes, "member_code", members["changes"]),
-                  "alerts": (first_alerts(changes, limit), "member_code", members["alerts"])})
-    return read_alerts(spark, tables)
+    changes = store.replace("changes", total_changes(store.read("changes", CHANGES, members["changes"]).unionByName(change)),
+                            "member_code", members["changes"])
+    store.replace("alerts", first_alerts(changes, limit), "member_code", members["alerts"])
 
 
-def read_alerts(spark: SparkSession, tables: TableSet) -> DataFrame:
-    return BucketStore(spark, tables.root).read("alerts", ALERTS)
+def read_alerts(spark: SparkSession, tables: TableSet, limit: Decimal = LIMIT) -> DataFrame:
+    """All alerts so far; ``limit`` is the one that the stream has."""
+    return BucketStore(spark, tables.root).merge_waiting(VERSIONS, partial(add_alerts, limit=limit)).read("alerts", ALERTS)
 
 
 def spend_alert_stream(spark: SparkSession, source: str, tables: TableSet, checkpoint: str,
                        max_files_per_trigger: int | None = None, once: bool = True, limit: Decimal = LIMIT) -> StreamingQuery:
     """Keep the alert table current as claim loads arrive."""
     stream = load_stream(spark, source, "claim_items", max_files_per_trigger)
-    handler = each_batch(lambda batch: merge_alerts(batch.sparkSession, tables, batch, limit))
+    handler = each_batch(lambda batch: BucketStore(batch.sparkSession, tables.root).take(
+        batch.select(*VERSIONS.names), partial(add_alerts, limit=limit)))
     return start_stream(stream, handler, checkpoint, "spend_alert_stream", once)
 
 

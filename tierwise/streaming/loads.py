@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.plans.ingest import TableSet, merge_month_spend, read_month_spend, upsert_claims
+from tierwise.plans.ingest import MONTH_ITEMS, TableSet, add_claims, add_month_spend, read_month_spend
+from tierwise.sources.buckets import BucketStore
 from tierwise.sources.snapshots import read_latest, write_snapshot
 from tierwise.sources.tables import SCHEMAS
 
@@ -69,7 +70,7 @@ def claims_stream(spark: SparkSession, source: str, tables: TableSet, checkpoint
     """Upsert claim loads into the claims table (latest loaded_at per item wins),
     quarantining rows without member or service date."""
     stream = load_stream(spark, source, "claim_items", max_files_per_trigger)
-    handler = each_batch(lambda batch: upsert_claims(batch.sparkSession, tables, batch))
+    handler = each_batch(lambda batch: BucketStore(batch.sparkSession, tables.root).take(batch, add_claims))
     return start_stream(stream, handler, checkpoint, "claims_stream_ingest", once)
 
 
@@ -77,7 +78,8 @@ def month_spend_stream(spark: SparkSession, source: str, tables: TableSet, check
                        max_files_per_trigger: int | None = None, once: bool = True) -> StreamingQuery:
     """Keep the member-by-month spend table current as claim loads arrive."""
     stream = load_stream(spark, source, "claim_items", max_files_per_trigger)
-    handler = each_batch(lambda batch: merge_month_spend(batch.sparkSession, tables, batch))
+    handler = each_batch(lambda batch: BucketStore(batch.sparkSession, tables.root).take(
+        batch.select(*MONTH_ITEMS.names), add_month_spend))
     return start_stream(stream, handler, checkpoint, "monthly_spend_stream", once)
 
 
