@@ -4,9 +4,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierwise.functions.periods import add_months
-from tierwise.operators.ranked import asc, sample_bounds
+from tierwise.operators.ranked import asc, sample_bounds, with_bucket
 from tierwise.plans import risk
 from tierwise.plans.common import current_claim_items
 from tests.conftest import check_against_sql, rows_of_spark
@@ -68,3 +69,18 @@ def test_large_rankings_are_spread_over_tasks(spark):
     assert len(bounds) == 4
     sizes = [after - before for before, after in zip([0, *[b[0] for b in bounds]], [*[b[0] for b in bounds], 500_000])]
     assert max(sizes) < 250_000
+
+
+def test_months_are_shuffled_once_for_all_anchors(spark, odd_dir):
+    anchors = [dt.date(2021, month, 1) for month in range(1, 7)]
+    plan = risk.anchored_spend(current_claim_items(spark, odd_dir), anchors)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(member_code" in plan and "Exchange hashpartitioning(anchor" not in plan
+
+
+def test_buckets_are_found_like_by_counting_boundaries(spark):
+    rows = spark.range(-5, 30).withColumn("key", F.struct("id"))
+    schema = rows.schema["key"].dataType
+    for size in (0, 1, 2, 7, 8):
+        bounds = [(3 * i,) for i in range(size)]
+        got = with_bucket(rows, "bucket", bounds, schema, F.col("key")).select("id", "bucket").collect()
+        assert all(bucket == sum(b <= i for b, in bounds) for i, bucket in got)

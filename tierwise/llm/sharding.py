@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.operators.ranked import asc, bucket_from_bounds, running_rank
+from tierwise.operators.ranked import asc, running_rank, with_bucket
 from tierwise.session import stage
 
 BITS = 4
@@ -117,8 +117,7 @@ def shard_documents(documents: DataFrame, shards: int = 24) -> DataFrame:
     keys = _curve_keys(small, ["source", "lang", "_bytes"], [F.col("_text"), F.col("_id")])
     firsts = shard_by_curve(small.withColumns(keys), ["source", "lang", "_bytes"], shards, [F.col("_text"), F.col("_id")])
     cuts = firsts.filter("slot = 0 and shard > 0").orderBy("shard").select(F.struct(*keys).alias("key"))
-    keyed = sized.withColumns(keys)
-    shard = bucket_from_bounds([r.key for r in cuts.collect()], cuts.schema["key"].dataType, F.struct(*keys))
+    keyed = with_bucket(sized.withColumns(keys), "shard", [r.key for r in cuts.collect()], cuts.schema["key"].dataType,
+                        F.struct(*keys))
     place = F.row_number().over(Window.partitionBy("shard").orderBy(*keys)) - 1
-    return (keyed.withColumn("shard", shard.cast("int")).withColumn("slot", place.cast("long"))
-            .select("_row.*", "shard", "slot"))
+    return keyed.withColumn("slot", place.cast("long")).select("_row.*", "shard", "slot")
