@@ -134,6 +134,21 @@ def test_a_small_load_reads_and_writes_only_its_buckets(spark, odd_dir, monkeypa
     assert current.count() == read_count(spark, odd_dir)
 
 
+def test_only_loaded_items_change_the_sums(spark):
+    # Claims made up for the test.
+    def batch(items, day):
+        rows = [(i, "M1", dt.date(2021, 1, 5), Decimal(paid), dt.datetime(2021, 2, day)) for i, paid in items]
+        return spark.createDataFrame(rows, ingest.MONTH_ITEMS)
+
+    tables = fresh_tables()
+    ingest.merge_month_spend(spark, tables, batch([(i, 10) for i in range(200)], 1))
+    result = ingest.merge_month_spend(spark, tables, batch([(7, 15)], 2))
+    assert [(r.spend, r["items"]) for r in result.collect()] == [(Decimal(2005), 200)]
+    written = BucketStore(spark, tables.root).read("items", "item_id long, loaded_at timestamp, loaded boolean, replaced struct<paid: decimal(18,2)>")
+    changed = written.filter("loaded AND replaced IS NOT NULL").collect()
+    assert [(r.item_id, r.replaced.paid) for r in changed] == [(7, Decimal(10))]
+
+
 def test_stream_loads_wait_until_merging_pays_off(spark):
     root = tempfile.mkdtemp(prefix="tierwise-waiting-")
     schema = SCHEMAS["claim_items"]

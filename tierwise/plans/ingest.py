@@ -20,14 +20,13 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwise.functions.text import to_number
-from tierwise.operators.current import latest_version
 from tierwise.session import stage, table_root
-from tierwise.sources.buckets import BucketStore
+from tierwise.sources.buckets import BUCKET, BucketStore
 from tierwise.sources.sinks import read_csv, write_csv
 from tierwise.sources.tables import SCHEMAS, load
 
@@ -246,10 +245,20 @@ def add_month_spend(store: BucketStore, batch: DataFrame) -> None:
     correction may also move an item to another month).  So only the buckets of those items and of the
     months they are in are read and written.  Both tables change in one commit: a load that is repeated after a
     stop is counted once.
+
+    An item that the load brought is written with the version it replaced, so that items the load left alone are not
+    summed again.
     """
     buckets = store.touched("items", batch, "item_id")
     old = store.read("items", MONTH_ITEMS, buckets)
-    items = store.replace("items", latest_version(old.unionByName(batch), "item_id"), "item_id", buckets)
+    rows = old.withColumn("loaded", F.lit(False)).unionByName(batch.withColumn("loaded", F.lit(True)))
+    versions = Window.partitionBy(BUCKET, "item_id").orderBy(F.desc("loaded_at"))
+    every = versions.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = F.first(F.when(~F.col("loaded"), F.struct("member_code", "service_date", "paid")), ignorenulls=True).over(every)
+    latest = (store.together("items", rows, "item_id").withColumns({"rank": F.row_number().over(versions), "known": known})
+              .filter("rank = 1").withColumn("replaced", F.when(F.col("loaded"), F.col("known"))).drop("rank", "known"))
+    items = store.replace("items", latest, "item_id", buckets).filter("loaded")
+    before = items.filter("replaced IS NOT NULL").select("replaced.*")
 
     def sums(rows: DataFrame, sign: int) -> DataFrame:
         paid = F.coalesce("paid", F.lit(0).cast("decimal(18,2)"))
@@ -261,7 +270,7 @@ def add_month_spend(store: BucketStore, batch: DataFrame) -> None:
         return rows.groupBy("member_code", "year", "month").agg(
             F.sum("spend").cast(MONTH_SPEND).alias("spend"), F.sum("items").alias("items"), F.sum("priced").alias("priced"))
 
-    change = stage(total(sums(items, 1).unionByName(sums(old, -1))).filter("spend != 0 OR items != 0 OR priced != 0"), "month-change")
+    change = stage(total(sums(items, 1).unionByName(sums(before, -1))).filter("spend != 0 OR items != 0 OR priced != 0"), "month-change")
     months = store.touched("month_spend", change, "member_code")
     updated = total(store.read("month_spend", MONTH_SUMS, months).unionByName(change)).filter("items > 0")
     store.replace("month_spend", updated, "member_code", months)
